@@ -157,7 +157,7 @@ def label_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def drinks_drugs_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows by drinks (rows) and drugs (one count column per level, alphabetical)."""
-    return crosstab(training_rows(spark, folder).select("drinks", "drugs"), "drinks", "drugs")
+    return crosstab(training_rows(spark, folder).select("drinks", "drugs"), "drinks", "drugs", always=DRUGS_ORDER)
 
 
 def drinks_drugs_long(spark: SparkSession, folder: str) -> DataFrame:

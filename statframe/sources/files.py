@@ -26,6 +26,9 @@ def csv_options(header: bool = True) -> dict[str, str]:
         "timestampFormat": CSV_TIMESTAMP_FORMAT,
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         "encoding": "UTF-8",
+        # keep text exactly: the writer would otherwise trim leading and trailing spaces
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
     }
 
 

@@ -22,7 +22,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.session import sized_for_fit
 
 INTERCEPT = "(Intercept)"
 
@@ -57,16 +56,12 @@ def design_rows(encoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _fit_input(encoded: DataFrame) -> DataFrame:
-    """Cache the (label, features) rows an iterative solver passes over, sized to their count."""
-    narrow = encoded.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    rows = narrow.count()
-    sized = sized_for_fit(narrow, rows)
-    if sized is narrow:
-        return narrow
-    kept = sized.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    narrow.unpersist()
-    return kept
+    """Cache the (label, features) rows an iterative solver passes over once per iteration.
+
+    The partitioning is the input's own (scan partitions are sized by bytes), so each
+    iteration's tasks are neither near-empty nor oversized.
+    """
+    return encoded.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 @dataclass

@@ -6,9 +6,9 @@ the training mean and sd), sex, drinks, drugs and essay length; text inputs beco
 0/1 columns per level of the analysis set except the rarest.  Assessment rows with a
 level unseen in analysis, and rows with a NULL input, are left out.
 
-Fits run on Spark ML (IRLS for logistic models, L-BFGS for the network).  The
-cross-validation fits run concurrently from a small thread pool (Spark schedules
-their jobs side by side) over one cached copy of the narrow model input, and all
+Fits run on Spark ML (IRLS for logistic models, L-BFGS for the network).  The ten
+cross-validation fits run concurrently from a thread pool (Spark schedules their
+jobs side by side) over one cached copy of the narrow model input, and all
 held-out scores are written once to the shared work folder, so the curve, AUC and
 summary jobs read them back instead of refitting.
 """
@@ -41,14 +41,14 @@ LABEL = "not_working"
 MODEL_TERMS = ["scaled_age", "sex", "drinks", "drugs", "essay_length"]
 GLM_TERMS = ["scaled_age", "sex", "drinks", "drugs"]
 HOLDOUT_FOLD = 1
-CV_PARALLELISM = 4
+CV_PARALLELISM = FOLDS
 
 _memo: dict = {}
 _memo_lock = threading.Lock()
 
 
-def model_input(spark: SparkSession, folder: str) -> DataFrame:
-    """(profile_id, fold, not_working, scaled_age, sex, drinks, drugs, essay_length) per training row."""
+def model_input_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """(profile_id, not_working, scaled_age, sex, drinks, drugs, essay_length, fold) per training row."""
     train = training_rows(spark, folder)
     rows = with_scaled_age(train).select(
         "profile_id", LABEL, "scaled_age", "sex", "drinks", "drugs", essay_length_column().alias("essay_length")
@@ -56,6 +56,25 @@ def model_input(spark: SparkSession, folder: str) -> DataFrame:
     return with_fold(rows)
 
 
+def model_input(spark: SparkSession, folder: str) -> DataFrame:
+    """The model input table, written once per session and table folder to the shared work folder.
+
+    Every fit reads the same narrow table: level discovery, encoding, the iterations of
+    each solver and the scoring never replay the cleaning, splitting, scaling and essay
+    work, and a lost executor re-reads the written table instead of the whole plan.
+    """
+    key = _memo_key(spark, folder, "model_input")
+    with _memo_lock:
+        if key in _memo:
+            return _memo[key]
+    path = work_dir(spark, "model_input")
+    model_input_frame(spark, folder).write.parquet(path)
+    table = spark.read.parquet(path)
+    with _memo_lock:
+        _memo[key] = table
+    return table
+
+
 def _complete(df: DataFrame, terms: list[str]) -> DataFrame:
     return df.dropna(subset=terms)
 

@@ -63,22 +63,3 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
-
-
-# Rows per partition for cached inputs of iterative model fits: large enough that the
-# per-iteration task overhead stays small against the work, small enough to keep
-# partitions well under executor memory.
-ROWS_PER_FIT_PARTITION = 500_000
-
-
-def sized_for_fit(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
-    """Coalesce a cached fit input of ``rows`` rows to about ``rows / rows_per_partition`` partitions.
-
-    Iterative solvers run one job per iteration over the same rows; on a small input
-    most of each job is scheduling overhead of many near-empty tasks.  Large inputs
-    keep their partitioning.
-    """
-    wanted = max(1, -(-rows // rows_per_partition))
-    if df.rdd.getNumPartitions() > wanted:
-        return df.coalesce(wanted)
-    return df

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 def attach_row(df: DataFrame, one_row: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Add the columns of a one-row frame (a global statistic) to every row of ``df``.
 
-    Each value becomes a scalar subquery: Spark evaluates the one-row aggregate once
-    (merging several into a single job) and inlines the values, so no join or
-    broadcast of a table is needed.
+    The row is packed into one struct and read through a single scalar subquery: Spark
+    evaluates the one-row aggregate once and inlines the values, so no join or broadcast
+    of a table is needed.
     """
     names = list(columns) if columns is not None else one_row.columns
-    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in names])
+    packed = one_row.select(F.struct(*names).alias("_row")).select("_row").scalar()
+    return df.select("*", packed.alias("_row")).select(
+        *[c for c in df.columns], *[F.col(f"_row.{c}").alias(c) for c in names]
+    )
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

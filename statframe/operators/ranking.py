@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statframe.operators.common import join_null_safe
+from statframe.operators.common import attach_row, join_null_safe
 from statframe.operators.running import running_totals
 
 
@@ -34,11 +34,7 @@ def _ranked(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataFra
     counts = _score_counts(df, by, score, label)
     totals = counts.groupBy(*by).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
     cum = running_totals(counts, by, "_score", ["_pos", "_neg"], descending=True)
-    return join_null_safe(cum, totals, by) if by else cum.select(
-        "*",
-        totals.select("_P").scalar().alias("_P"),
-        totals.select("_N").scalar().alias("_N"),
-    )
+    return join_null_safe(cum, totals, by) if by else attach_row(cum, totals)
 
 
 def roc_curve(df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from statframe.functions import prefix_label
 from statframe.operators.binning import histogram_width, raster_counts
+from statframe.operators.common import attach_row
 from statframe.operators.correlation import complete_case_correlation, lower_triangle, pairwise_correlation
 from statframe.operators.joins import full_join_small
 from statframe.operators.models import ols_fit, ols_terms
@@ -186,8 +187,8 @@ def mpg_hp_grid_predictions(spark: SparkSession, folder: str) -> DataFrame:
     observed = cars(spark, folder, ["hp", "mpg"])
     line = mpg_hp_line(observed)
     grid = spark.range(1, 11).select((F.lit(250.0) + F.lit(10.0) * F.col("id")).alias("hp"))
-    pred = grid.select(
-        "hp", (line.select("intercept").scalar() + line.select("slope").scalar() * F.col("hp")).alias("mpg")
+    pred = attach_row(grid, line, ["intercept", "slope"]).select(
+        "hp", (F.col("intercept") + F.col("slope") * F.col("hp")).alias("mpg")
     )
     return full_join_small(pred, observed, ["hp", "mpg"], small_rows=10)
 

@@ -7,6 +7,7 @@ from statframe.operators.reshape import (
     collect_nested,
     crosstab,
     level_positions,
+    order_levels_by_stat,
     mosaic_rectangles,
     nest_columns,
     unnest_list,
@@ -84,3 +85,9 @@ def test_correspondence_single_level_has_no_axes(spark):
     long = spark.createDataFrame([("a", "x", 3), ("a", "y", 2)], "r string, c string, count long")
     assert correspondence_coordinates(spark, long, "r", "c").count() == 0
     assert F is not None
+
+
+def test_order_levels_by_mean(spark):
+    df = spark.createDataFrame([("b", 0.1), ("a", 0.5), ("b", 0.2), ("c", 0.3), ("d", 0.3)], "term string, beta double")
+    got = [(r.term, r.position) for r in order_levels_by_stat(df, "term", "beta").orderBy("position").collect()]
+    assert got == [("b", 1), ("c", 2), ("d", 3), ("a", 4)]

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from statframe.operators.correspondence import correspondence_coordinates
 from statframe.operators.reshape import (
@@ -84,7 +83,6 @@ def test_correspondence_matches_direct_svd(spark):
 def test_correspondence_single_level_has_no_axes(spark):
     long = spark.createDataFrame([("a", "x", 3), ("a", "y", 2)], "r string, c string, count long")
     assert correspondence_coordinates(spark, long, "r", "c").count() == 0
-    assert F is not None
 
 
 def test_order_levels_by_mean(spark):

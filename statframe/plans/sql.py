@@ -233,3 +233,68 @@ SELECT profile_id,
     f"CASE WHEN essay{i} = 'missing' THEN '' ELSE essay{i} END" for i in range(10)
 ) + """), '\\n|&nbsp;|<[^>]*>|[^A-Za-z|'']', ' ', 'g') AS words
 FROM clean"""
+
+_DRINKS_DRUGS_CELLS = "WITH " + _TRAINING + """,
+ct AS (SELECT drinks, drugs, count(*) AS n FROM train GROUP BY ALL),
+dr AS (SELECT DISTINCT drinks FROM train),
+dg AS (SELECT DISTINCT drugs FROM (SELECT unnest(['missing', 'never', 'often', 'sometimes']) AS drugs
+                                   UNION ALL SELECT drugs FROM train)),
+cells AS (SELECT dr.drinks, dg.drugs, coalesce(ct.n, 0)::BIGINT AS count
+          FROM dr CROSS JOIN dg LEFT JOIN ct ON ct.drinks = dr.drinks AND ct.drugs = dg.drugs),
+dpos AS (SELECT drinks, CAST(row_number() OVER (ORDER BY coalesce(nullif(list_position(
+             ['missing', 'not at all', 'rarely', 'socially', 'very often', 'desperately'], drinks), 0), 7), drinks) AS INTEGER) AS drinks_pos
+         FROM dr),
+gpos AS (SELECT drugs, CAST(row_number() OVER (ORDER BY coalesce(nullif(list_position(
+             ['missing', 'never', 'sometimes', 'often'], drugs), 0), 5), drugs) AS INTEGER) AS drugs_pos
+         FROM dg),
+long AS (SELECT drinks, drugs, count, drinks_pos, drugs_pos FROM cells JOIN dpos USING (drinks) JOIN gpos USING (drugs))
+"""
+
+DRINKS_DRUGS_LONG = _DRINKS_DRUGS_CELLS + " SELECT drinks, drugs, count, drinks_pos, drugs_pos FROM long"
+
+DRINKS_DRUGS_MOSAIC = _DRINKS_DRUGS_CELLS + """,
+tot AS (SELECT sum(count) AS total FROM long),
+gx AS (SELECT drugs, drugs_pos, sum(count) AS xn FROM long GROUP BY drugs, drugs_pos),
+gx2 AS (SELECT drugs, xn, sum(xn) OVER (ORDER BY drugs_pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - xn AS xbefore FROM gx),
+c2 AS (SELECT *, sum(count) OVER (PARTITION BY drugs ORDER BY drinks_pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - count AS ybefore FROM long)
+SELECT c2.drinks, c2.drugs, c2.count,
+       gx2.xbefore / tot.total AS xmin, (gx2.xbefore + gx2.xn) / tot.total AS xmax,
+       c2.ybefore / gx2.xn AS ymin, (c2.ybefore + c2.count) / gx2.xn AS ymax
+FROM c2 JOIN gx2 ON gx2.drugs = c2.drugs, tot
+WHERE c2.count > 0
+"""
+
+MPG_HP_GRID_PREDICTIONS = """
+WITH line AS (SELECT regr_sxy(mpg, hp) / regr_sxx(mpg, hp) AS slope,
+                     regr_avgy(mpg, hp) - regr_sxy(mpg, hp) / regr_sxx(mpg, hp) * regr_avgx(mpg, hp) AS intercept
+              FROM car_tests),
+grid AS (SELECT 250.0 + 10.0 * g AS hp FROM range(1, 11) t(g)),
+pred AS (SELECT hp, intercept + slope * hp AS mpg FROM grid, line),
+obs AS (SELECT hp, mpg FROM car_tests)
+SELECT coalesce(pred.hp, obs.hp) AS hp, coalesce(pred.mpg, obs.mpg) AS mpg
+FROM pred FULL OUTER JOIN obs ON pred.hp = obs.hp AND pred.mpg = obs.mpg
+"""
+
+# (name, SQL type as reported by Spark) of the profiles columns, in table order.
+_PROFILE_TYPES = [("profile_id", "bigint"), ("age", "int")] + [
+    (c, "timestamp" if c == "last_online" else "string")
+    for c in [
+        "body_type", "diet", "drinks", "drugs", "education",
+        "essay0", "essay1", "essay2", "essay3", "essay4", "essay5", "essay6", "essay7", "essay8", "essay9",
+        "ethnicity", "height", "income", "job", "last_online", "location", "offspring", "orientation",
+        "pets", "religion", "sex", "sign", "smokes", "speaks", "status",
+    ]
+]
+
+
+def _preview_text(col: str, kind: str) -> str:
+    if kind == "timestamp":
+        return f"coalesce(strftime(timezone('UTC', {col}), '%Y-%m-%d %H:%M:%S'), 'NA')"
+    return f"coalesce(CAST({col} AS VARCHAR), 'NA')"
+
+
+PROFILE_PREVIEW = "WITH first AS (SELECT * FROM profiles ORDER BY profile_id LIMIT 5) " + " UNION ALL ".join(
+    f"SELECT {i} AS position, '{c}' AS column_name, '{k}' AS data_type, "
+    f"string_agg({_preview_text(c, k)}, ', ' ORDER BY profile_id) AS sample FROM first"
+    for i, (c, k) in enumerate(_PROFILE_TYPES, start=1)
+)

@@ -33,11 +33,13 @@ def correspondence_coordinates(
     rows and columns never appear.  On each axis the signs are flipped so that the
     ``sign_by`` variable's coordinate of largest absolute value is positive.
     """
-    cells = contingency_counts(long, row, col, count).limit(MAX_LEVELS * MAX_LEVELS + 1).collect()
+    counts = contingency_counts(long, row, col, count)
+    sizes = counts.agg(F.countDistinct(row).alias("i"), F.countDistinct(col).alias("j")).first()
+    if sizes["i"] > MAX_LEVELS or sizes["j"] > MAX_LEVELS:
+        raise ValueError("too many levels for a correspondence analysis")
+    cells = counts.collect()
     row_levels = sorted({x[row] for x in cells})
     col_levels = sorted({x[col] for x in cells})
-    if len(row_levels) > MAX_LEVELS or len(col_levels) > MAX_LEVELS:
-        raise ValueError("too many levels for a correspondence analysis")
     ri = {v: i for i, v in enumerate(row_levels)}
     ci = {v: j for j, v in enumerate(col_levels)}
     N = np.zeros((len(row_levels), len(col_levels)))

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from statframe.operators.common import attach_row
 
 
+# Most folds accepted for per-fold parameters (one row per fold reaches the driver).
+MAX_FOLDS = 1000
+
+
 def fit_scaler(df: DataFrame, col: str, mean_name: str = "mean", sd_name: str = "sd") -> DataFrame:
     """One row: mean and sample sd of the non-NULL values of ``col``."""
     x = F.col(col).cast("double")
@@ -43,8 +47,11 @@ def fold_complement_scaler(df: DataFrame, col: str, fold: str = "fold") -> DataF
     moments = (
         df.groupBy(fold)
         .agg(F.count(x).alias("n"), F.avg(x).alias("m"), (F.var_pop(x) * F.count(x)).alias("s"))
+        .limit(MAX_FOLDS + 1)
         .collect()
     )
+    if len(moments) > MAX_FOLDS:
+        raise ValueError(f"more than {MAX_FOLDS} folds")
     rows = []
     for target in moments:
         n, mean, m2 = 0, 0.0, 0.0

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from statframe.operators.common import attach_row, join_null_safe
 from statframe.operators.running import running_totals
+from statframe.session import cut_lineage
 
 
 def _probs_column(probs: Sequence[float]):
@@ -166,6 +167,8 @@ def _by_counting(
     x = F.col(col).cast("double")
     groups = df.groupBy(*by).agg(F.count(x).alias("n"))
     counts = df.where(x.isNotNull()).groupBy(*by, x.alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
+    # read three times by the running totals: computed and written once
+    counts = cut_lineage(counts)
     cum = running_totals(counts, by, "_v", ["_cnt"])
     cum = join_null_safe(cum, groups, by) if by else attach_row(cum, groups)
     before = F.col("cum__cnt") - F.col("_cnt")

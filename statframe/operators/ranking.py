@@ -1,7 +1,8 @@
 """Exact ROC curves, AUC and threshold metrics for binary scores, with no binning.
 
 Scores are first counted per (group, distinct score) into positives and negatives —
-a map-side-combined shuffle whose size is the number of distinct scores.  Running
+a map-side-combined shuffle whose size is the number of distinct scores — and that
+table is checkpointed once, since the running sums and totals read it several times.  Running
 sums in falling score order come from bucketed windows (``running_totals``), so even
 millions of distinct scores never meet in one task.  Tied scores form one point.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from statframe.operators.common import attach_row, join_null_safe
 from statframe.operators.running import running_totals
+from statframe.session import cut_lineage
 
 
 def _score_counts(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
@@ -31,7 +33,8 @@ def _score_counts(df: DataFrame, by: Sequence[str], score: str, label: str) -> D
 
 def _ranked(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
     by = list(by)
-    counts = _score_counts(df, by, score, label)
+    # one row per distinct score, read four times below: computed and written once
+    counts = cut_lineage(_score_counts(df, by, score, label))
     totals = counts.groupBy(*by).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
     cum = running_totals(counts, by, "_score", ["_pos", "_neg"], descending=True)
     return join_null_safe(cum, totals, by) if by else attach_row(cum, totals)

@@ -39,7 +39,7 @@ from statframe.operators.summaries import (
     pooled_rate,
     share_of_total,
 )
-from statframe.session import read_table, work_dir
+from statframe.session import cut_lineage, read_table, work_dir
 from statframe.sources.files import read_csv, write_csv, write_parquet
 
 # Categorical columns whose NULL becomes its own 'missing' level.
@@ -161,7 +161,8 @@ def drinks_drugs_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 
 def drinks_drugs_long(spark: SparkSession, folder: str) -> DataFrame:
     """The drinks-by-drugs table in long form with both factors' manual plotting positions."""
-    wide = drinks_drugs_crosstab(spark, folder)
+    # the contingency table is small and read several times below: write it once
+    wide = cut_lineage(drinks_drugs_crosstab(spark, folder))
     levels = [c for c in wide.columns if c != "drinks_drugs"]
     long = unpivot_counts(wide, "drinks_drugs", levels, "drugs", "count").withColumnRenamed("drinks_drugs", "drinks")
     drinks_pos = level_positions(long, "drinks", DRINKS_ORDER, "drinks_pos")

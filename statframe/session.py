@@ -16,11 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, registering a private one only if none is set."""
+    """Return the shared checkpoint folder, registering a private one only if none is set.
+
+    A folder named in ``spark.checkpoint.dir`` is also registered with the SparkContext
+    so that ``DataFrame.checkpoint`` writes there.
+    """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -42,8 +48,9 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a frame reading it.
 
-    Used before iterative work (model fits over many folds) so that a lost executor
-    re-reads checkpointed blocks instead of replaying the whole plan.
+    Used for small aggregated tables that later steps read several times (each read
+    would otherwise replay the scan and aggregation), and before iterative work, so
+    that a lost executor re-reads checkpointed blocks instead of the whole plan.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -7,6 +7,8 @@ measurement columns, which the Parquet scan reads alone.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,9 @@ MEASURES = ["mpg", "cyl", "disp", "hp", "drat", "wt", "qsec", "vs", "am", "gear"
 PREDICTORS = [c for c in MEASURES if c != "mpg"]
 QUARTILES = [0.25, 0.5, 0.75]
 
+_fits: dict = {}
+_fit_lock = threading.Lock()
+
 
 def cars(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     """The car_tests table, optionally pruned to ``columns``."""
@@ -105,19 +110,19 @@ def _regression_rows(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*[F.col(c).cast("double").alias(c) for c in MEASURES]).dropna(how="any")
 
 
-def mpg_linreg_coefficients(spark: SparkSession, folder: str) -> DataFrame:
-    """OLS of mpg on the ten other measurements: estimate, std_error, t_value, p_value per term."""
-    fit = ols_fit(_regression_rows(spark, folder), "mpg", PREDICTORS)
-    return ols_terms(spark, fit)
-
-
-def mpg_linreg_fit_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows used, R squared, adjusted R squared, RMSE and residual quantiles of that regression.
+def _all_measures_fit(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Fit mpg on the ten other measurements once per session and table folder.
 
+    Returns the coefficient table and the one-row fit summary as small local frames.
     The residuals are kept once (memory, spilling to disk) while their exact quantiles
-    are found; the one-row result is then returned as a small local frame.
+    are found.
     """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    with _fit_lock:
+        if key in _fits:
+            return _fits[key]
     fit = ols_fit(_regression_rows(spark, folder), "mpg", PREDICTORS)
+    terms = ols_terms(spark, fit)
     summary = fit.model.summary
     resid = (
         fit.model.transform(fit.encoded)
@@ -136,11 +141,24 @@ def mpg_linreg_fit_stats(spark: SparkSession, folder: str) -> DataFrame:
         float(summary.rootMeanSquaredError),
         *[q.get(p) for p in probs],
     )
-    return spark.createDataFrame(
+    stats = spark.createDataFrame(
         [row],
         "n bigint, r_squared double, adj_r_squared double, rmse double, residual_min double, "
         "residual_q1 double, residual_median double, residual_q3 double, residual_max double",
     )
+    with _fit_lock:
+        _fits[key] = (terms, stats)
+    return terms, stats
+
+
+def mpg_linreg_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """OLS of mpg on the ten other measurements: estimate, std_error, t_value, p_value per term."""
+    return _all_measures_fit(spark, folder)[0]
+
+
+def mpg_linreg_fit_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows used, R squared, adjusted R squared, RMSE and residual quantiles of that regression."""
+    return _all_measures_fit(spark, folder)[1]
 
 
 def mpg_linreg_cyl_label(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,12 +14,13 @@ JOBS = [
     for module in (cars, profiles, essays)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
     if fn.__module__ == module.__name__
+    and not name.startswith("_")
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
     and all(p.default is not inspect.Parameter.empty for p in list(inspect.signature(fn).parameters.values())[2:])
     and name not in {
         "profile_feature_table", "profile_csv_sample", "mpg_linreg_coefficients", "mpg_linreg_fit_stats",
         "mpg_linreg_cyl_label", "essay_topic_model", "essay_topic_terms", "essay_topic_top_terms",
-        "essay_topic_term_order", "drinks_drugs_correspondence", "car_count_sql", "_topic_fit",
+        "essay_topic_term_order", "drinks_drugs_correspondence", "car_count_sql",
     }
 ]
 

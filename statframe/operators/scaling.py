@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from statframe.operators.common import attach_row
 
 
-# Most folds accepted for per-fold parameters (one row per fold reaches the driver).
+# Most folds accepted for per-fold parameters (one row per fold reaches the Spark driver).
 MAX_FOLDS = 1000
 
 
@@ -39,7 +39,7 @@ def fold_complement_scaler(df: DataFrame, col: str, fold: str = "fold") -> DataF
     """Per fold v: mean and sample sd of ``col`` over the rows of every other fold.
 
     One aggregation gives each fold's count, mean and centred sum of squares (one row
-    per fold reaches the driver).  Each fold's complement is combined from the other
+    per fold reaches the Spark driver).  Each fold's complement is combined from the other
     folds' moments with the pairwise update of Chan et al., which is exact and
     numerically stable.  Returns (fold, mean, sd); sd is NULL with fewer than two values.
     """

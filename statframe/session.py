@@ -64,7 +64,12 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     run in a single task.  Inputs that already have enough partitions, as any large
     table does, are returned unchanged, so no shuffle is added at scale.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (a remote client) keep the input's partitioning
+        return df
+    if current >= target:
         return df
     return df.repartition(target)

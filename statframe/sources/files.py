@@ -86,6 +86,10 @@ def materialize(df: DataFrame, name: str | None = None) -> DataFrame:
     """
     from pyspark import StorageLevel
 
+    spark = df.sparkSession
+    if name and spark.catalog.tableExists(name) and spark.catalog.isCached(name):
+        # release the copy an earlier run kept under this name before replacing it
+        spark.catalog.uncacheTable(name)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     if name:

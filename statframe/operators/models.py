@@ -98,10 +98,15 @@ def ols_terms(spark: SparkSession, fit: FitResult) -> DataFrame:
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, t_value double, p_value double")
 
 
-def logistic_fit(df: DataFrame, label: str, terms: Sequence[str], max_iter: int = 25, tol: float = 1e-9) -> FitResult:
+def logistic_fit(
+    df: DataFrame, label: str, terms: Sequence[str], max_iter: int = 25, tol: float = 1e-9, cache: bool = True
+) -> FitResult:
     """Unpenalised logistic regression (maximum likelihood) with an intercept, by IRLS.
 
-    The encoded rows are cached for the fit, since every iteration is a pass over them.
+    With ``cache`` the encoded rows are cached for the fit, since every iteration is a
+    pass over them; callers whose input is already cached (several fits over one
+    cached table) pass ``cache=False`` so that the encoding is recomputed per pass
+    instead of keeping one more copy of the rows per fit.
     A level whose rows all share one label has no finite estimate; its coefficient keeps
     growing until ``max_iter``, while the other coefficients converge.
     """
@@ -111,6 +116,9 @@ def logistic_fit(df: DataFrame, label: str, terms: Sequence[str], max_iter: int
         family="binomial", link="logit", featuresCol="features", labelCol="label",
         maxIter=max_iter, tol=tol, regParam=0.0, predictionCol="probability",
     )
+    if not cache:
+        model = glm.fit(encoded)
+        return FitResult((design, model), [INTERCEPT, *feature_names(encoded)], encoded)
     cached = _fit_input(encoded)
     try:
         model = glm.fit(cached)

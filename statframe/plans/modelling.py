@@ -7,7 +7,7 @@ the training mean and sd), sex, drinks, drugs and essay length; text inputs beco
 level unseen in analysis, and rows with a NULL input, are left out.
 
 Fits run on Spark ML (IRLS for logistic models, L-BFGS for the network).  The ten
-cross-validation fits run concurrently from a thread pool (Spark schedules their
+cross-validation fits run four at a time from a thread pool (Spark schedules their
 jobs side by side) over one cached copy of the narrow model input, and all
 held-out scores are written once to the shared work folder, so the curve, AUC and
 summary jobs read them back instead of refitting.
@@ -41,7 +41,9 @@ LABEL = "not_working"
 MODEL_TERMS = ["scaled_age", "sex", "drinks", "drugs", "essay_length"]
 GLM_TERMS = ["scaled_age", "sex", "drinks", "drugs"]
 HOLDOUT_FOLD = 1
-CV_PARALLELISM = FOLDS
+# Fold fits run at once; each caches its encoded rows while it runs, so this also
+# bounds how many fold copies are cached together.
+CV_PARALLELISM = 4
 
 _memo: dict = {}
 _memo_lock = threading.Lock()

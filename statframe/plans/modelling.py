@@ -8,9 +8,9 @@ level unseen in analysis, and rows with a NULL input, are left out.
 
 Fits run on Spark ML (IRLS for logistic models, L-BFGS for the network).  The ten
 cross-validation fits run four at a time from a thread pool (Spark schedules their
-jobs side by side) over one cached copy of the narrow model input, and all
-held-out scores are written once to the shared work folder, so the curve, AUC and
-summary jobs read them back instead of refitting.
+jobs side by side) over the written model input, and each fold's held-out scores are
+written once to the shared work folder, so the fold-1 reports, the curves, AUCs and
+summary read them back instead of refitting.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from __future__ import annotations
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,15 +102,20 @@ def _memo_key(spark: SparkSession, folder: str, what: str) -> tuple:
     return (spark.sparkContext.applicationId, folder.rstrip("/"), what)
 
 
-def _fold1_logistic(spark: SparkSession, folder: str):
-    key = _memo_key(spark, folder, "logreg_fold1")
+def _fold_logistic(spark: SparkSession, folder: str, fold: int):
+    """Fit the logistic model on every fold but ``fold`` and score ``fold``, once per session.
+
+    Returns the coefficient table and the held-out scores, written to the shared work
+    folder and read back.  The fold-1 jobs and cross-validation share these fits.
+    """
+    key = _memo_key(spark, folder, f"logreg_fold{fold}")
     with _memo_lock:
         if key in _memo:
             return _memo[key]
     rows = _complete(model_input(spark, folder), MODEL_TERMS)
-    fit = logistic_fit(analysis_set(rows, HOLDOUT_FOLD), LABEL, MODEL_TERMS)
-    scored = logistic_scores(fit, assessment_set(rows, HOLDOUT_FOLD), keep=["profile_id"])
-    path = work_dir(spark, "logreg_fold1_scores")
+    fit = logistic_fit(analysis_set(rows, fold), LABEL, MODEL_TERMS)
+    scored = logistic_scores(fit, assessment_set(rows, fold), keep=["profile_id"]).withColumn("fold", F.lit(fold))
+    path = work_dir(spark, f"logreg_fold{fold}_scores")
     scored.write.parquet(path)
     result = (logistic_coefficients(spark, fit), spark.read.parquet(path))
     with _memo_lock:
@@ -119,6 +123,10 @@ def _fold1_logistic(spark: SparkSession, folder: str):
     return result
 
 
+def _fold1_logistic(spark: SparkSession, folder: str):
+    return _fold_logistic(spark, folder, HOLDOUT_FOLD)
+
+
 def logreg_fold1_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """(term, estimate) of the fold-1 logistic model."""
     return _fold1_logistic(spark, folder)[0]
@@ -145,36 +153,17 @@ def logreg_fold1_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_validated_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out scores of all ten fold models: (fold, profile_id, label, probability, prediction).
+    """Held-out scores of all ten fold models: (profile_id, label, probability, prediction, fold).
 
-    Fits run concurrently over one cached copy of the model input; the union of the
-    ten scored folds is written once to the shared work folder and read back.
+    The fold fits run concurrently, ``CV_PARALLELISM`` at a time, each over the written
+    model input; each fold's scores are written once and the ten are read back together.
     """
-    key = _memo_key(spark, folder, "cv_scores")
-    with _memo_lock:
-        if key in _memo:
-            return _memo[key]
-    rows = _complete(model_input(spark, folder), MODEL_TERMS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows.count()
-
-        def one_fold(v: int) -> DataFrame:
-            fit = logistic_fit(analysis_set(rows, v), LABEL, MODEL_TERMS)
-            return logistic_scores(fit, assessment_set(rows, v), keep=["profile_id"]).withColumn("fold", F.lit(v))
-
-        with ThreadPoolExecutor(max_workers=CV_PARALLELISM) as pool:
-            scored = list(pool.map(one_fold, range(1, FOLDS + 1)))
-        union = scored[0]
-        for s in scored[1:]:
-            union = union.unionByName(s)
-        path = work_dir(spark, "cv_scores")
-        union.write.parquet(path)
-    finally:
-        rows.unpersist()
-    result = spark.read.parquet(path)
-    with _memo_lock:
-        _memo[key] = result
-    return result
+    with ThreadPoolExecutor(max_workers=CV_PARALLELISM) as pool:
+        scored = [s for _, s in pool.map(lambda v: _fold_logistic(spark, folder, v), range(1, FOLDS + 1))]
+    union = scored[0]
+    for s in scored[1:]:
+        union = union.unionByName(s)
+    return union
 
 
 def logreg_cross_validation(spark: SparkSession, folder: str) -> DataFrame:

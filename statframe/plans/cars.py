@@ -20,7 +20,7 @@ from statframe.operators.correlation import complete_case_correlation, lower_tri
 from statframe.operators.joins import full_join_small
 from statframe.operators.models import ols_fit, ols_terms
 from statframe.operators.quantiles import approx_percentiles, exact_percentiles
-from statframe.operators.reshape import collect_nested
+from statframe.operators.reshape import collect_nested, value_grid
 from statframe.operators.sampling import sample_rows
 from statframe.operators.summaries import column_means, describe_columns, group_sum
 from statframe.session import read_table
@@ -204,7 +204,7 @@ def mpg_hp_grid_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted mpg on the horsepower grid 260..350, full-joined with the observed (hp, mpg) pairs."""
     observed = cars(spark, folder, ["hp", "mpg"])
     line = mpg_hp_line(observed)
-    grid = spark.range(1, 11).select((F.lit(250.0) + F.lit(10.0) * F.col("id")).alias("hp"))
+    grid = value_grid(spark, "hp", 250.0, 10.0, 10)
     pred = attach_row(grid, line, ["intercept", "slope"]).select(
         "hp", (F.col("intercept") + F.col("slope") * F.col("hp")).alias("mpg")
     )

@@ -28,7 +28,7 @@ from statframe.functions import (
 from statframe.operators.binning import histogram_bins
 from statframe.operators.correlation import pairwise_correlation
 from statframe.operators.correspondence import correspondence_coordinates
-from statframe.operators.reshape import crosstab, level_positions, mosaic_rectangles, unpivot_counts
+from statframe.operators.reshape import crosstab, level_positions, mosaic_rectangles, select_prefixed, unpivot_counts
 from statframe.operators.sampling import assign_folds, sample_rows, weighted_split
 from statframe.operators.scaling import apply_scaler, fit_scaler, fold_complement_scaler, scaled
 from statframe.operators.summaries import (
@@ -223,7 +223,8 @@ def ethnicity_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """profile_id and one 0/1 column per listed ethnicity label, per training row."""
     train = training_rows(spark, folder)
     flags = ethnicity_flags(train)
-    return train.select("profile_id", *[expr.alias(name) for name, expr in flags.items()])
+    with_flags = train.select("*", *[expr.alias(name) for name, expr in flags.items()])
+    return select_prefixed(with_flags, "ethnicity_", keep=["profile_id"])
 
 
 def essay_length_column():

@@ -7,6 +7,8 @@ from statframe.operators.reshape import (
     crosstab,
     level_positions,
     order_levels_by_stat,
+    select_prefixed,
+    value_grid,
     mosaic_rectangles,
     nest_columns,
     unnest_list,
@@ -89,3 +91,10 @@ def test_order_levels_by_mean(spark):
     df = spark.createDataFrame([("b", 0.1), ("a", 0.5), ("b", 0.2), ("c", 0.3), ("d", 0.3)], "term string, beta double")
     got = [(r.term, r.position) for r in order_levels_by_stat(df, "term", "beta").orderBy("position").collect()]
     assert got == [("b", 1), ("c", 2), ("d", 3), ("a", 4)]
+
+
+def test_select_prefixed_and_value_grid(spark):
+    df = spark.createDataFrame([(1, 0, 1, "x")], "id long, eth_a int, eth_b int, other string")
+    assert select_prefixed(df, "eth_", keep=["id"]).columns == ["id", "eth_a", "eth_b"]
+    grid = [r.hp for r in value_grid(spark, "hp", 250.0, 10.0, 10).collect()]
+    assert grid == [260.0 + 10 * i for i in range(10)]

@@ -34,11 +34,11 @@ CAR_DESCRIBE_COLUMNS = " UNION ALL ".join(
 MPG_FIRST_QUARTILE = "SELECT quantile_cont(mpg, 0.25) AS mpg_percentile FROM car_tests"
 
 MPG_QUARTILES = " UNION ALL ".join(
-    f"SELECT {p} AS p, quantile_cont(mpg, {p}) AS mpg_percentile FROM car_tests" for p in (0.25, 0.5, 0.75)
+    f"SELECT {p}::DOUBLE AS p, quantile_cont(mpg, {p}) AS mpg_percentile FROM car_tests" for p in (0.25, 0.5, 0.75)
 )
 
 MPG_QUARTILES_BY_CYL = " UNION ALL ".join(
-    f"SELECT cyl, {p} AS p, count(mpg) AS n, quantile_cont(mpg, {p}) AS mpg_percentile FROM car_tests GROUP BY cyl"
+    f"SELECT cyl, {p}::DOUBLE AS p, count(mpg) AS n, quantile_cont(mpg, {p}) AS mpg_percentile FROM car_tests GROUP BY cyl"
     for p in (0.25, 0.5, 0.75)
 )
 
@@ -268,7 +268,7 @@ MPG_HP_GRID_PREDICTIONS = """
 WITH line AS (SELECT regr_sxy(mpg, hp) / regr_sxx(mpg, hp) AS slope,
                      regr_avgy(mpg, hp) - regr_sxy(mpg, hp) / regr_sxx(mpg, hp) * regr_avgx(mpg, hp) AS intercept
               FROM car_tests),
-grid AS (SELECT 250.0 + 10.0 * g AS hp FROM range(1, 11) t(g)),
+grid AS (SELECT (250.0 + 10.0 * g)::DOUBLE AS hp FROM range(1, 11) t(g)),
 pred AS (SELECT hp, intercept + slope * hp AS mpg FROM grid, line),
 obs AS (SELECT hp, mpg FROM car_tests)
 SELECT coalesce(pred.hp, obs.hp) AS hp, coalesce(pred.mpg, obs.mpg) AS mpg

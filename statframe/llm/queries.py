@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.llm.arrow import id_remainder
 from statframe.llm.language_id import fit_profiles, identify_language
+from statframe.llm.packing import pack_documents
+from statframe.llm.shards import shuffle_into_shards
 from statframe.session import read_table
 
 
@@ -20,3 +24,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = identify_language(docs, "doc_id", profiles)
     held_out = F.coalesce(id_remainder(F.col("doc_id"), 5) == 0, F.lit(False))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as pieces of 1,024-token training sequences, with each piece's place.
+
+    The tokenizer file is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents in random order into 16 shards and return where each one went."""
+    shards = shuffle_into_shards(read_table(spark, folder, "documents"), shards=16)
+    content = F.coalesce(shards["text"], F.lit("")).cast("binary")
+    return shards.select(
+        "doc_id",
+        (F.octet_length(content) + 1).cast("long").alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from statframe.llm.arrow import id_remainder
 from statframe.llm.language_id import fit_profiles, identify_language
+from statframe.llm.near_duplicates import near_duplicates
 from statframe.llm.packing import pack_documents
 from statframe.llm.shards import shuffle_into_shards
 from statframe.session import read_table
@@ -48,3 +49,8 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 75 % of their five-word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]))

@@ -11,6 +11,7 @@ from statframe.llm.arrow import id_remainder
 from statframe.llm.language_id import fit_profiles, identify_language
 from statframe.llm.near_duplicates import near_duplicates
 from statframe.llm.packing import pack_documents
+from statframe.llm.repeated_passages import remove_repeated_passages
 from statframe.llm.shards import shuffle_into_shards
 from statframe.session import read_table
 
@@ -54,3 +55,9 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 75 % of their five-word shingles."""
     return near_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur elsewhere, too."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    return cleaned.drop("text")

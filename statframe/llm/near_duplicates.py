@@ -6,9 +6,10 @@ a band are candidates.  Two texts at a similarity of 0.75 miss each other in all
 times in a million.
 
 Large groups of copies never meet pair by pair.  Equal sets are one node from the start.  Each
-node then compares itself with one node of each band it is in, and components are formed.
-Only pairs that still lie in different components follow, the most similar of each two
-components first, until every remaining candidate has been confirmed or refuted.
+node then compares itself with two nodes of each band it is in, and components are formed.
+Only pairs that still lie in different components follow.  Most of them are ruled out exactly by
+counting: shingles that no other candidate has can't be shared.  The others are compared, the
+most similar of each two components first, until each has been confirmed or refuted.
 """
 
 from __future__ import annotations
@@ -127,21 +128,46 @@ def relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
     return cut_lineage(found.select("id", F.coalesce("merged", "component").alias("component")))
 
 
-def remaining_pairs(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Candidate pairs (a, b) of different components.
+def own_shingles(texts: DataFrame) -> DataFrame:
+    """(id, own): how many shingles of a text no other text of the table has."""
 
-    In each bucket the largest component isn't compared with itself, however large it is.
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(shingle_sets(batch.column("text")))
+            ids = np.repeat(batch.column("id").to_numpy(), [len(x) for x in sets])
+            hashes = np.concatenate([np.zeros(0, dtype=np.uint64), *sets]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(hashes)], names=["id", "shingle"])
+
+    found = texts.select("id", "text").mapInArrow(rows, "id long, shingle long")
+    single = found.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("id").alias("id")).where("texts = 1")
+    return single.groupBy("id").agg(F.count("*").alias("own"))
+
+
+def remaining_pairs(buckets: DataFrame, labels: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Candidate pairs (a, b) of different components that can still reach the similarity.
+
+    In each bucket the largest component isn't compared with itself, however large it is, and
+    a text that has too many shingles of its own isn't compared at all.
     """
-    rows = buckets.join(labels, "id")
+    rows = buckets.select("bucket", "id").join(labels, "id")
     counts = rows.groupBy("bucket", "component").count()
     largest = counts.groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("parts")
     )
-    mixed = rows.join(largest.where("parts > 1"), "bucket").drop("parts")
-    minor = mixed.where("component != largest").select("bucket", F.col("id").alias("a"), F.col("component").alias("a_in"))
-    other = mixed.select("bucket", F.col("id").alias("b"), F.col("component").alias("b_in"), "largest")
-    pairs = minor.join(other, "bucket").where("a_in != b_in and (b_in = largest or a < b)")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    mixed = save_and_reload(rows.join(largest.where("parts > 1"), "bucket").drop("parts"), "mixed-buckets")
+    own = own_shingles(texts.join(mixed.select("id").distinct(), "id", "left_semi"))
+    sizes = nodes.select("id", "n").join(own, "id", "left")
+    sizes = sizes.select("id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+    mixed = mixed.join(sizes, "id")
+    # shared / (n + m - shared) >= 0.75 needs 7 shared >= 3 (n + m), and shared is at most common
+    smallest = mixed.groupBy("bucket").agg(F.min("n").alias("smallest"))
+    mixed = mixed.join(smallest, "bucket").where("7 * common >= 3 * (n + smallest)").drop("smallest")
+    minor = mixed.where("component != largest")
+    minor = minor.select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "n", "common")])
+    possible = "7 * least(common, common_a) >= 3 * (n + n_a)"
+    apart = "component != component_a and (component = largest or id_a < id)"
+    pairs = minor.join(mixed, "bucket").where(f"{apart} and {possible}")
+    return pairs.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -161,16 +187,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     nodes = save_and_reload(nodes, "sketch-nodes")
 
     keys = nodes.select("id", F.posexplode("bands")).select("id", F.xxhash64("pos", "col").alias("bucket"))
-    shared = keys.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("pivot")).where("size > 1")
-    buckets = save_and_reload(keys.join(shared.select("bucket", "pivot"), "bucket"), "sketch-buckets")
+    shared = keys.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    buckets = save_and_reload(keys.join(shared, "bucket"), "sketch-buckets")
     candidates = buckets.select("id").distinct()
     texts = save_and_reload(source.join(candidates, "id", "left_semi"), "candidate-texts")
 
-    stars = buckets.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    best = estimate(stars, nodes).groupBy("a").agg(F.max_by("b", "similarity").alias("b"))
+    stars = [buckets.select(F.col("id").alias("a"), F.col(end).alias("b")) for end in ("first", "last")]
+    stars = estimate(stars[0].union(stars[1]).where("a != b").distinct(), nodes)
+    best = stars.groupBy("a").agg(F.max_by("b", "similarity").alias("b"))
     labels = relabel(candidates.withColumn("component", F.col("id")), cut_lineage(confirm(best, texts)))
 
-    open_pairs = cut_lineage(estimate(remaining_pairs(buckets, labels), nodes))
+    open_pairs = cut_lineage(estimate(remaining_pairs(buckets, labels, nodes, texts), nodes))
     tries = FIRST_TRIES
     while not open_pairs.isEmpty():
         one, two = (labels.select(F.col("id").alias(c), F.col("component").alias(f"{c}_in")) for c in ("a", "b"))

@@ -13,6 +13,7 @@ from statframe.llm.near_duplicates import near_duplicates
 from statframe.llm.packing import pack_documents
 from statframe.llm.repeated_passages import remove_repeated_passages
 from statframe.llm.shards import shuffle_into_shards
+from statframe.llm.toxicity import fit_toxicity, score_toxicity
 from statframe.session import read_table
 
 
@@ -61,3 +62,22 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur elsewhere, too."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents", ["doc_id", "text"]))
     return cleaned.drop("text")
+
+
+TOXIC = 0.7  # score from which a document counts as toxic
+
+
+def toxic_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, held_out, score, predicted) for ``docs``; a third of the labels is held out of training."""
+    held_out = F.coalesce(id_remainder(F.col("doc_id"), 3) == 1, F.lit(False))
+    known = labels.where(~held_out).select(F.col("doc_id").alias("id"), "toxic")
+    model = fit_toxicity(docs.select(F.col("doc_id").alias("id"), "text"), known)
+    return score_toxicity(docs, "doc_id", model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    )
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labelled ones."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return toxic_scores(docs, read_table(spark, folder, "labels", ["doc_id", "toxic"]))

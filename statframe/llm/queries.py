@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.llm.arrow import id_remainder
+from statframe.llm.decontamination import benchmark_matches
 from statframe.llm.language_id import fit_profiles, identify_language
 from statframe.llm.near_duplicates import near_duplicates
 from statframe.llm.packing import pack_documents
@@ -81,3 +82,9 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from two thirds of the labelled ones."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     return toxic_scores(docs, read_table(spark, folder, "labels", ["doc_id", "toxic"]))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, with the place of the best match."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return benchmark_matches(docs, read_table(spark, folder, "benchmark", ["item_id", "text"]))

@@ -17,6 +17,8 @@ BLOCK_BYTES = 2_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+PUNCTUATION = _SPACE.copy()  # the same and ASCII punctuation, for matches that ignore it
+PUNCTUATION[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -44,11 +46,14 @@ def byte_blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int
         start = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of a block, and the index of each text's first word (one more at the end)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a block, and the index of each text's first word (one more at the end).
+
+    ``blank`` marks the bytes that separate words.
+    """
     if not len(data):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    inside = np.concatenate([[False], ~_SPACE[data], [False]])
+    inside = np.concatenate([[False], ~blank[data], [False]])
     first = np.zeros(len(data) + 1, dtype=bool)
     first[offsets] = True  # a text's first byte never continues the word before it
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | first[:-1]))
@@ -64,14 +69,19 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, np.searchsorted(starts, offsets)
 
 
+def shingle_runs(hashes: np.ndarray, words: int) -> np.ndarray:
+    """Hash of every run of ``words`` neighbouring words."""
+    runs = np.zeros(max(0, len(hashes) - words + 1), dtype=np.uint64)
+    for i in range(words):
+        runs = runs * _BASE + hashes[i : i + len(runs)]
+    return mix(runs)
+
+
 def shingle_sets(column: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
     """For each text of a column: the sorted, distinct hashes of its shingles; none without words."""
     for _, data, offsets in byte_blocks(column):
         hashes, bounds = word_hashes(data, offsets)
-        runs = np.zeros(max(0, len(hashes) - words + 1), dtype=np.uint64)
-        for i in range(words):
-            runs = runs * _BASE + hashes[i : i + len(runs)]
-        runs = mix(runs)
+        runs = shingle_runs(hashes, words)
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             if b - a >= words:
                 yield np.unique(runs[a : b - words + 1])

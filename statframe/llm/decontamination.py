@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ class BenchmarkIndex:
     """A block of benchmark items, ready to be compared with documents."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        column = pa.array([text for _, text in items], pa.string())
+        column = pc.utf8_lower(pa.array([text for _, text in items], pa.string()))
         words: dict[int, list[tuple[int, np.ndarray]]] = {}
         for start, data, offsets in byte_blocks(column):
             hashes, bounds = word_hashes(data, offsets, PUNCTUATION)
@@ -145,7 +146,7 @@ def benchmark_matches(
             sizes = sorted({min(n, WORDS) for n in index.lengths})
             for batch in batches:
                 found: list[tuple] = []
-                for start, data, offsets in byte_blocks(batch.column(1)):
+                for start, data, offsets in byte_blocks(pc.utf8_lower(batch.column(1))):
                     hashes, bounds = word_hashes(data, offsets, PUNCTUATION)
                     runs = {n: shingle_runs(hashes, n) for n in sizes}
                     hits = np.concatenate([[0], *[np.flatnonzero(index.contains(runs[n])) for n in sizes]]).astype(np.int64)[1:]

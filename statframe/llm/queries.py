@@ -11,6 +11,7 @@ from statframe.llm.arrow import id_remainder
 from statframe.llm.decontamination import benchmark_matches
 from statframe.llm.language_id import fit_profiles, identify_language
 from statframe.llm.near_duplicates import near_duplicates
+from statframe.llm.neighbours import nearest_neighbours
 from statframe.llm.packing import pack_documents
 from statframe.llm.repeated_passages import remove_repeated_passages
 from statframe.llm.shards import shuffle_into_shards
@@ -88,3 +89,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, with the place of the best match."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     return benchmark_matches(docs, read_table(spark, folder, "benchmark", ["item_id", "text"]))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding"])
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)

@@ -32,6 +32,7 @@ ALPHABET = 64  # 0 a gap, 1 to 26 a to z, 27 to 62 classes of other letters, 63
 SAMPLE = 2000  # labelled documents of each class, at most
 LANDMARKS = 200
 ORDINARY_WORDS = 6000
+BLOCK = 300_000  # characters scored at a time
 ROUNDS = 2
 
 _STEPS = [(one, two) for two in range(2, SPAN + 1) for one in range(1, two)]
@@ -101,38 +102,44 @@ def word_scores(symbols: np.ndarray, word: np.ndarray, count: int, weights: np.n
     return total / np.sqrt(np.maximum(norm, 1.0)) + weights[0]  # no subsequence has number 0: it holds the bias
 
 
-def products(words: list[str], table: np.ndarray) -> np.ndarray:
-    """Unit vectors of words times ``table``, which has a row for every subsequence."""
+def products(words: list[str], subsequences: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Unit vectors of words times ``table``, which has a row for each of the given subsequences."""
+    place = np.full(ALPHABET**3, -1, dtype=np.int32)
+    place[subsequences] = np.arange(len(subsequences))
     symbols, word, text = words_of(words)
     out, norm = np.zeros((len(words), table.shape[1]), dtype=np.float32), np.zeros(len(words))
     for at, key, weight in _subsequences(symbols, word):
+        norm += weight**2 * np.bincount(text[at], minlength=len(words))
+        row = place[key]
+        at, row = text[at[row >= 0]], row[row >= 0]
         if len(at):
-            first = np.flatnonzero(np.diff(text[at], prepend=-1))
-            out[text[at[first]]] += np.float32(weight) * np.add.reduceat(table[key], first, axis=0)
-            norm += weight**2 * np.bincount(text[at], minlength=len(words))
+            first = np.flatnonzero(np.diff(at, prepend=-1))
+            out[at[first]] += np.float32(weight) * np.add.reduceat(table[row], first, axis=0)
     return out / np.sqrt(np.maximum(norm, 1.0))[:, None].astype(np.float32)
 
 
-def vectors_of(words: list[str]) -> np.ndarray:
-    """Unit vectors of a few words over all subsequences, as the columns of a table."""
+def vectors_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All subsequences of a few words, and the words' unit vectors over them as columns."""
     symbols, word, text = words_of(words)
-    out, norm = np.zeros((ALPHABET**3, len(words)), dtype=np.float32), np.zeros(len(words))
-    for at, key, weight in _subsequences(symbols, word):
-        np.add.at(out, (key, text[at]), weight)
+    parts = list(_subsequences(symbols, word))
+    found = np.unique(np.concatenate([key for _, key, _ in parts]))
+    out, norm = np.zeros((len(found), len(words)), dtype=np.float32), np.zeros(len(words))
+    for at, key, weight in parts:
+        np.add.at(out, (np.searchsorted(found, key), text[at]), weight)
         norm += weight**2 * np.bincount(text[at], minlength=len(words))
-    return out / np.sqrt(np.maximum(norm, 1.0)).astype(np.float32)
+    return found, out / np.sqrt(np.maximum(norm, 1.0)).astype(np.float32)
 
 
 def fit_machine(toxic: list[str], clean: list[str], ridge: float = 1e-3) -> np.ndarray:
     """Weights of all subsequences from a linear support vector machine on Nyström features."""
     counts = [Counter(toxic), Counter(clean)]
     chosen = [word for c in counts for word, _ in sorted(c.items(), key=lambda x: (-x[1], x[0]))[: LANDMARKS // 2]]
-    landmarks = vectors_of(chosen)
-    values, vectors = np.linalg.eigh(products(chosen, landmarks).astype(np.float64))
+    subsequences, landmarks = vectors_of(chosen)
+    values, vectors = np.linalg.eigh(products(chosen, subsequences, landmarks).astype(np.float64))
     kept = values > 1e-4
     whiten = vectors[:, kept] / np.sqrt(values[kept])
     words = [*counts[0], *counts[1]]
-    x = np.concatenate([products(words[i : i + 1000], landmarks) for i in range(0, len(words), 1000)]) @ whiten
+    x = np.concatenate([products(words[i : i + 1000], subsequences, landmarks) for i in range(0, len(words), 1000)]) @ whiten
     x = np.concatenate([x, np.ones((len(x), 1))], axis=1)
     y = np.concatenate([np.ones(len(counts[0])), -np.ones(len(counts[1]))])
     cost = 0.5 * np.concatenate([np.array([*c.values()]) / c.total() for c in counts])
@@ -146,7 +153,8 @@ def fit_machine(toxic: list[str], clean: list[str], ridge: float = 1e-3) -> np.n
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
-    weights = (landmarks @ (whiten @ w[:-1])).astype(np.float32)
+    weights = np.zeros(ALPHABET**3, dtype=np.float32)
+    weights[subsequences] = landmarks @ (whiten @ w[:-1])
     weights[0] = w[-1]
     return weights
 
@@ -158,7 +166,7 @@ def evidence(texts: list[str], weights: np.ndarray) -> np.ndarray:
     """
     out = np.zeros((len(texts), 4))
     out[:, 0], out[:, 3] = -1.5, 1
-    for start, block in text_blocks(texts):
+    for start, block in text_blocks(texts, BLOCK):
         symbols, word, text = words_of(block)
         scores = word_scores(symbols, word, len(text), weights)
         strongest = out[start : start + len(block), 0]
@@ -173,7 +181,7 @@ def evidence(texts: list[str], weights: np.ndarray) -> np.ndarray:
 def telling_words(texts: list[str], weights: np.ndarray, least: float, strongest: bool) -> list[str]:
     """Words with a value of ``least`` or more and, if asked, each text's strongest word in any case."""
     found = []
-    for _, block in text_blocks(texts):
+    for _, block in text_blocks(texts, BLOCK):
         symbols, word, text = words_of(block)
         scores = word_scores(symbols, word, len(text), weights)
         chosen = scores >= least
@@ -227,14 +235,13 @@ def train(toxic: list[str], clean: list[str], seed: int) -> ToxicityModel:
 def train_machine(toxic: list[str], clean: list[str], seed: int) -> np.ndarray:
     """Weights of the subsequences, from toxic and clean texts."""
     rng = np.random.default_rng(seed)
-    split = [sorted({*text.lower().split()}) for text in toxic + clean]
-    seen = [Counter(w for words in part for w in words) for part in (split[: len(toxic)], split[len(toxic) :])]
+    seen = [Counter(word for text in texts for word in {*text.lower().split()}) for texts in (toxic, clean)]
 
     def telling(word: str) -> float:
         return np.log((seen[0][word] + 0.1) / len(toxic)) - np.log((seen[1][word] + 1) / len(clean))
 
     chosen = []
-    for words in split[: len(toxic)]:
+    for words in (sorted({*text.lower().split()}) for text in toxic):
         values = [telling(word) for word in words]
         least = max(values, default=0) - 0.5
         chosen += [word for word, value in zip(words, values, strict=True) if value >= least]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from statframe.llm.arrow import id_remainder
 from statframe.llm.decontamination import benchmark_matches
 from statframe.llm.language_id import fit_profiles, identify_language
+from statframe.llm.main_text import extract_main_text
 from statframe.llm.near_duplicates import near_duplicates
 from statframe.llm.neighbours import nearest_neighbours
 from statframe.llm.packing import pack_documents
@@ -95,3 +96,10 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding."""
     vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding"])
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, folder, "pages", ["page_id", "url", "html"])
+    texts = extract_main_text(pages.select(F.struct("page_id", "url").alias("page"), "html"), "page")
+    return texts.select("page.page_id", "page.url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -32,6 +32,7 @@ ALPHABET = 64  # 0 a gap, 1 to 26 a to z, 27 to 62 classes of other letters, 63
 SAMPLE = 2000  # labelled documents of each class, at most
 LANDMARKS = 200
 ORDINARY_WORDS = 6000
+CLUES = 12
 BLOCK = 300_000  # characters scored at a time
 ROUNDS = 2
 
@@ -242,9 +243,9 @@ def train_machine(toxic: list[str], clean: list[str], seed: int) -> np.ndarray:
 
     chosen = []
     for words in (sorted({*text.lower().split()}) for text in toxic):
-        values = [telling(word) for word in words]
-        least = max(values, default=0) - 0.5
-        chosen += [word for word, value in zip(words, values, strict=True) if value >= least]
+        ranked = sorted(((telling(word), word) for word in words), reverse=True)
+        near = [word for value, word in ranked if value >= ranked[0][0] - 0.5]
+        chosen += near if len(near) <= CLUES else near[:1]  # many equal ones are no evidence
     ordinary = [str(w) for w in rng.permutation(sorted(seen[1]))[:ORDINARY_WORDS]]
     ordinary += [w for w, n in seen[1].most_common(ORDINARY_WORDS) if n > 1]
     weights = np.zeros(ALPHABET**3, dtype=np.float32)
@@ -256,13 +257,17 @@ def train_machine(toxic: list[str], clean: list[str], seed: int) -> np.ndarray:
 
 
 def fit_curve(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """Logistic regression between the evidence of toxic and of clean documents."""
+    """Logistic regression between the evidence of toxic and of clean documents.
+
+    The rarer class weighs more, halfway to equal shares.
+    """
     x, y = np.concatenate([toxic, clean]), np.concatenate([np.ones(len(toxic)), np.zeros(len(clean))])
-    w, ridge = np.zeros(x.shape[1]), 1e-4 * len(x) * np.diag([1, 1, 1, 0])
+    cost = np.where(y > 0, np.sqrt(len(clean) / len(toxic)), 1.0)
+    w, ridge = np.zeros(x.shape[1]), 1e-5 * len(x) * np.diag([1, 1, 1, 0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-(x @ w).clip(-30, 30)))
-        curvature = (x * (p * (1 - p))[:, None]).T @ x + ridge + 1e-6 * np.eye(len(w))
-        w = w + np.linalg.solve(curvature, x.T @ (y - p) - ridge @ w)
+        curvature = (x * (cost * p * (1 - p))[:, None]).T @ x + ridge + 1e-6 * np.eye(len(w))
+        w = w + np.linalg.solve(curvature, x.T @ (cost * (y - p)) - ridge @ w)
     return w
 
 

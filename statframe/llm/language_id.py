@@ -72,7 +72,7 @@ def ngram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         column = number[keys]
     else:
         distinct, column = np.unique(keys, return_inverse=True)
-    row = np.searchsorted(starts, kept, side="right") - 1
+    row = np.searchsorted(starts, kept + 1, side="right") - 1  # a gap before a text belongs to it
     counts = np.bincount(row * len(distinct) + column, minlength=len(texts) * len(distinct))
     grams = alphabet[np.stack([distinct // width**2, distinct // width % width, distinct % width], axis=1)]
     return grams, counts.reshape(len(texts), len(distinct)).astype(np.float32)

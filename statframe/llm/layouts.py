@@ -14,7 +14,7 @@ MAIN = [
     "<article {}>", "<main {}>", '<div class="content" {}>', '<div class="post-content" {}>', '<div id="main-content" {}>',
     '<div class="entry-content" {}>', '<section class="article-body" {}>', '<div class="story text" {}>', '<div class="article" {}>',
     '<article class="post" {}>', "<div {}>",
-]
+]
 MENUS = ["<nav {}>", '<ul class="menu" {}>', '<div class="nav navbar" {}>', '<div class="breadcrumb" {}>', '<ul id="navigation" {}>', '<div class="tags related" {}>']
 HEADERS = ["<header {}>", '<div class="header" {}>', '<div id="masthead" {}>', '<div class="site-header banner" {}>']
 FOOTERS = ["<footer {}>", '<div class="footer" {}>', '<div id="site-footer" {}>', '<div class="copyright legal" {}>']
@@ -22,7 +22,7 @@ ASIDES = [
     "<aside {}>", '<div class="sidebar" {}>', '<div class="widget" {}>', '<div class="ad" {}>', '<div class="ads advert" {}>',
     '<div class="sponsored promo" {}>', '<div class="cookie-notice" {}>', '<div class="notice alert" {}>', '<div id="consent-banner" {}>',
     '<div class="newsletter subscribe" {}>', '<div class="share social" {}>', '<div class="related-posts" {}>', '<div class="popup modal" {}>',
-]
+]
 COMMENTS = ['<div class="comments" {}>', '<section id="comments" {}>', '<ol class="comment-list" {}>', '<div class="replies discussion" {}>']
 SYLLABLES = "ka lo mi ter san bel or un vi del pra so ne gul fa ri".split()
 

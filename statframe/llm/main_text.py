@@ -37,7 +37,7 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _CLOSES = {
     "p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"},
-}
+}
 _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split()
 )
@@ -145,7 +145,7 @@ def describe(nodes: list[Node], names: dict[str, float]) -> np.ndarray:
         np.log1p(total[:, 0]), np.log1p(own[:, 0]), total[:, 0] / total[:, 2], total[:, 1] / (total[:, 0] + 1),
         total[:, 0] / (total[0, 0] + 1), total[:, 0] / (total[up, 0] + 1), np.log1p(total[up, 0]),
         np.fromiter((x.depth for x in nodes), dtype=float, count=n), siblings, before / siblings, best, worst, above_best, above_worst,
-    ]
+    ]
     return np.concatenate([np.stack(columns, axis=1), kinds], axis=1)
 
 

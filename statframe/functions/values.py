@@ -13,9 +13,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def to_double(c: str | Column) -> Column:
-    """Text to double; text that is not a number gives NULL instead of failing under ANSI mode."""
-    return _col(c).try_cast("double")
+    """Text to double; text that is not a number gives NULL, also ``nan``, ``Infinity`` and ``68d``."""
+    text = _col(c).cast("string")
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def sentinel_to_null(c: str | Column, sentinel: str = "-1") -> Column:
@@ -25,7 +29,7 @@ def sentinel_to_null(c: str | Column, sentinel: str = "-1") -> Column:
     the literal sentinel means unknown.
     """
     raw = _col(c)
-    return F.when(raw == F.lit(sentinel), F.lit(None).cast("double")).otherwise(raw.try_cast("double"))
+    return F.when(raw == F.lit(sentinel), F.lit(None).cast("double")).otherwise(to_double(raw))
 
 
 def missing_level(c: str | Column, level: str = "missing") -> Column:

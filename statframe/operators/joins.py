@@ -1,31 +1,19 @@
-"""Full outer join of a small, size-checked table with a large one."""
+"""Full outer join that returns the key columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Most rows the small side may have to be broadcast.
-BROADCAST_ROW_LIMIT = 100_000
 
+def full_join_keys(small: DataFrame, large: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Full outer equi-join on ``keys``, returning them; equal keys pair up as often as they occur.
 
-def full_join_small(small: DataFrame, large: DataFrame, keys: Sequence[str], small_rows: int | None = None) -> DataFrame:
-    """Full outer equi-join on ``keys`` (NULL never matches) returning the key columns.
-
-    When ``small`` has at most ``BROADCAST_ROW_LIMIT`` rows the join is planned without
-    shuffling ``large``: every ``large`` row is kept as it is (each matches at most one
-    row when ``small`` has distinct keys), and the ``small`` rows that match nothing are
-    added, found with a semi-join against the broadcast ``small`` side.  Otherwise a
-    regular full outer join runs.  ``small`` must have distinct keys for the first path.
+    NULL never matches.  Written as a left join and the rows left over, which lets Spark
+    broadcast a small ``small`` side; a full join would shuffle ``large``.
     """
     keys = list(keys)
-    if small_rows is None:
-        small_rows = small.count()
-    if small_rows > BROADCAST_ROW_LIMIT:
-        return small.select(*keys).join(large.select(*keys), keys, "full")
-    big = large.select(*keys)
-    matched = big.join(F.broadcast(small.select(*keys)), keys, "left_semi").select(*keys).distinct()
-    unmatched = small.select(*keys).join(matched, keys, "left_anti")
-    return big.unionByName(unmatched)
+    small, large = small.select(*keys), large.select(*keys)
+    matched = large.join(small.distinct(), keys, "left_semi").distinct()
+    return large.join(small, keys, "left").unionByName(small.join(matched, keys, "left_anti"))

@@ -77,10 +77,11 @@ def auc_score(df: DataFrame, score: str = "score", label: str = "label", by: Seq
     ranked = _ranked(df, by, score, label)
     above = F.col("cum__pos") - F.col("_pos")
     term = F.col("_neg").cast("double") * (above.cast("double") + F.col("_pos").cast("double") / F.lit(2.0))
-    out = ranked.groupBy(*by, "_P", "_N").agg(F.sum(term).alias("_area"))
+    # without groups there is one row also when nothing was scored
+    out = ranked.groupBy(*by).agg(F.sum(term).alias("_area"), F.max("_P").alias("_P"), F.max("_N").alias("_N"))
     return out.select(
         *by,
-        (F.col("_P") + F.col("_N")).cast("bigint").alias("n_scored"),
+        F.coalesce(F.col("_P") + F.col("_N"), F.lit(0)).cast("bigint").alias("n_scored"),
         F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_area") / (F.col("_P").cast("double") * F.col("_N"))).alias("auc"),
     )
 

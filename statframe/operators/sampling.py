@@ -10,6 +10,7 @@ the split and no fold comes out empty.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -60,9 +61,15 @@ def assign_folds(df: DataFrame, key: str, k: int, seed: int, salt: str = "fold",
 def sample_rows(df: DataFrame, n: int, seed: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Exactly min(n, rows) rows drawn uniformly without replacement.
 
-    Every row gets an independent random key and the n smallest keys win.  Spark runs
-    ``orderBy(key).limit(n)`` as a top-n inside each task followed by one merge of at most
-    n rows per task, so no full sort or shuffle of the table happens.
+    Every row gets an independent random key and the n smallest keys win.  Only rows whose key
+    lies below a threshold, chosen so that somewhat more than n are expected, are compared at
+    the end: the final step gets about n rows, however many tasks there are.  In the rare
+    case that fewer than n lie below it, the threshold is raised.
     """
+    seed = random.randrange(1 << 62) if seed is None else seed
+    rows = df.count()
     keyed = df.select(*(columns or df.columns), F.rand(seed).alias("_draw"))
-    return keyed.orderBy("_draw").limit(n).drop("_draw")
+    limit = (n + 6 * n**0.5 + 20) / max(1, rows)
+    while limit < 1 and df.select(F.rand(seed).alias("_draw")).where(F.col("_draw") < limit).count() < n:
+        limit *= 2
+    return keyed.where(F.col("_draw") < limit).orderBy("_draw").limit(n).drop("_draw")

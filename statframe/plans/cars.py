@@ -7,9 +7,6 @@ measurement columns, which the Parquet scan reads alone.
 
 from __future__ import annotations
 
-import threading
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,23 +14,20 @@ from statframe.functions import prefix_label
 from statframe.operators.binning import histogram_width, raster_counts
 from statframe.operators.common import attach_row
 from statframe.operators.correlation import complete_case_correlation, lower_triangle, pairwise_correlation
-from statframe.operators.joins import full_join_small
+from statframe.operators.joins import full_join_keys
 from statframe.operators.models import ols_fit, ols_terms
 from statframe.operators.quantiles import approx_percentiles, exact_percentiles
 from statframe.operators.reshape import collect_nested, value_grid
 from statframe.operators.sampling import sample_rows
 from statframe.operators.summaries import column_means, describe_columns, group_sum
 from statframe.session import read_table
-from statframe.sources.files import materialize
+from statframe.sources.files import materialize, save_and_reload
 
 # Measurement columns of a road test, in table order.
 MEASURES = ["mpg", "cyl", "disp", "hp", "drat", "wt", "qsec", "vs", "am", "gear", "carb"]
 PREDICTORS = [c for c in MEASURES if c != "mpg"]
 QUARTILES = [0.25, 0.5, 0.75]
 
-_fits: dict = {}
-_fit_lock = threading.Lock()
-
 
 def cars(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     """The car_tests table, optionally pruned to ``columns``."""
@@ -110,30 +104,19 @@ def _regression_rows(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*[F.col(c).cast("double").alias(c) for c in MEASURES]).dropna(how="any")
 
 
-def _all_measures_fit(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Fit mpg on the ten other measurements once per session and table folder.
+def mpg_linreg_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """OLS of mpg on the ten other measurements: estimate, std_error, t_value, p_value per term."""
+    return ols_terms(spark, ols_fit(_regression_rows(spark, folder), "mpg", PREDICTORS))
+
 
-    Returns the coefficient table and the one-row fit summary as small local frames.
-    The residuals are kept once (memory, spilling to disk) while their exact quantiles
-    are found.
-    """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    with _fit_lock:
-        if key in _fits:
-            return _fits[key]
+def mpg_linreg_fit_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows used, R squared, adjusted R squared, RMSE and residual quantiles of that regression."""
     fit = ols_fit(_regression_rows(spark, folder), "mpg", PREDICTORS)
-    terms = ols_terms(spark, fit)
     summary = fit.model.summary
-    resid = (
-        fit.model.transform(fit.encoded)
-        .select((F.col("label") - F.col("prediction")).alias("residual"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-        q = {r["p"]: r["value"] for r in exact_percentiles(resid, "residual", probs).collect()}
-    finally:
-        resid.unpersist()
+    residuals = fit.model.transform(fit.encoded).select((F.col("label") - F.col("prediction")).alias("residual"))
+    residuals = save_and_reload(residuals, "residuals")  # exact percentiles read them several times
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    q = {r["p"]: r["value"] for r in exact_percentiles(residuals, "residual", probs).collect()}
     row = (
         int(summary.numInstances),
         float(summary.r2),
@@ -141,34 +124,25 @@ def _all_measures_fit(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
         float(summary.rootMeanSquaredError),
         *[q.get(p) for p in probs],
     )
-    stats = spark.createDataFrame(
+    return spark.createDataFrame(
         [row],
         "n bigint, r_squared double, adj_r_squared double, rmse double, residual_min double, "
         "residual_q1 double, residual_median double, residual_q3 double, residual_max double",
     )
-    with _fit_lock:
-        _fits[key] = (terms, stats)
-    return terms, stats
-
-
-def mpg_linreg_coefficients(spark: SparkSession, folder: str) -> DataFrame:
-    """OLS of mpg on the ten other measurements: estimate, std_error, t_value, p_value per term."""
-    return _all_measures_fit(spark, folder)[0]
-
-
-def mpg_linreg_fit_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows used, R squared, adjusted R squared, RMSE and residual quantiles of that regression."""
-    return _all_measures_fit(spark, folder)[1]
 
 
 def mpg_linreg_cyl_label(spark: SparkSession, folder: str) -> DataFrame:
     """Relabel cylinders as 'cyl_<n>', keep that table as ``cached_cars``, then regress mpg on
-    all measurements with cylinders dummy-coded."""
+    all measurements with cylinders dummy-coded.
+
+    The kept table has every road test; only the fit leaves out tests with a missing
+    measurement.  The caller releases it with ``spark.catalog.uncacheTable``.
+    """
     relabelled = cars(spark, folder, MEASURES).select(
         *[prefix_label("cyl_", "cyl").alias("cyl") if c == "cyl" else F.col(c).cast("double").alias(c) for c in MEASURES]
     )
-    materialize(relabelled.dropna(how="any"), "cached_cars")
-    fit = ols_fit(spark.table("cached_cars"), "mpg", ".")
+    materialize(relabelled, "cached_cars")
+    fit = ols_fit(spark.table("cached_cars").dropna(how="any"), "mpg", ".")
     return ols_terms(spark, fit)
 
 
@@ -208,7 +182,7 @@ def mpg_hp_grid_predictions(spark: SparkSession, folder: str) -> DataFrame:
     pred = attach_row(grid, line, ["intercept", "slope"]).select(
         "hp", (F.col("intercept") + F.col("slope") * F.col("hp")).alias("mpg")
     )
-    return full_join_small(pred, observed, ["hp", "mpg"], small_rows=10)
+    return full_join_keys(pred, observed, ["hp", "mpg"])
 
 
 def cyl_nested_hp(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,3 +204,22 @@ def car_count_sql(spark: SparkSession, folder: str) -> DataFrame:
 def hp_mpg_sample(spark: SparkSession, folder: str, n: int = 100, seed: int | None = 42) -> DataFrame:
     """100 tests drawn uniformly without replacement: their hp and mpg."""
     return sample_rows(cars(spark, folder, ["hp", "mpg"]), n, seed)
+
+
+def car_tests_dedup_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of arrival: rows, repeated tests within a batch file, resent files and their other rows.
+
+    Tells how many rows an analysis keeps if it leaves out copies, resent files or both.
+    """
+    micros = F.unix_micros("arrived_at")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(micros / 86_400_000_000).cast("int"))
+    rows = cars(spark, folder, ["batch_file", "test_id", "arrived_at"]).withColumn("arrival_day", day)
+    resent = F.col("batch_file").endswith("_resent.csv")
+    tests = rows.groupBy("arrival_day", "batch_file", "test_id").agg(F.count(F.lit(1)).alias("n"))
+    files = tests.groupBy("arrival_day", "batch_file").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("tests"))
+    return files.groupBy("arrival_day").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.col("n") - F.col("tests")).alias("copies"),
+        F.count(F.when(resent, 1)).alias("resent_files"),
+        F.sum(F.when(resent, F.col("tests")).otherwise(0)).alias("resent_rows"),
+    )

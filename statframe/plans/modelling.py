@@ -8,15 +8,13 @@ level unseen in analysis, and rows with a NULL input, are left out.
 
 Fits run on Spark ML (IRLS for logistic models, L-BFGS for the network).  The ten
 cross-validation fits run four at a time from a thread pool (Spark schedules their
-jobs side by side) over the written model input, and each fold's held-out scores are
-written once to the shared work folder, so the fold-1 reports, the curves, AUCs and
-summary read them back instead of refitting.
+jobs side by side) over the model input, which is written once.
 """
 
 from __future__ import annotations
 
-import threading
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +32,7 @@ from statframe.operators.models import (
 )
 from statframe.operators.ranking import auc_score, roc_curve, threshold_metrics
 from statframe.plans.profiles import FOLDS, essay_length_column, training_rows, with_fold, with_scaled_age
-from statframe.session import work_dir
+from statframe.sources.files import save_and_reload
 
 LABEL = "not_working"
 MODEL_TERMS = ["scaled_age", "sex", "drinks", "drugs", "essay_length"]
@@ -44,9 +42,6 @@ HOLDOUT_FOLD = 1
 # bounds how many fold copies are cached together.
 CV_PARALLELISM = 4
 
-_memo: dict = {}
-_memo_lock = threading.Lock()
-
 
 def model_input_frame(spark: SparkSession, folder: str) -> DataFrame:
     """(profile_id, not_working, scaled_age, sex, drinks, drugs, essay_length, fold) per training row."""
@@ -58,22 +53,12 @@ def model_input_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_input(spark: SparkSession, folder: str) -> DataFrame:
-    """The model input table, written once per session and table folder to the shared work folder.
+    """The model input, written to the shared work folder and read back.
 
-    Every fit reads the same narrow table: level discovery, encoding, the iterations of
-    each solver and the scoring never replay the cleaning, splitting, scaling and essay
-    work, and a lost executor re-reads the written table instead of the whole plan.
+    Level discovery, encoding, the iterations of each solver and the scoring read this narrow
+    table and never replay the cleaning, splitting, scaling and essay work.
     """
-    key = _memo_key(spark, folder, "model_input")
-    with _memo_lock:
-        if key in _memo:
-            return _memo[key]
-    path = work_dir(spark, "model_input")
-    model_input_frame(spark, folder).write.parquet(path)
-    table = spark.read.parquet(path)
-    with _memo_lock:
-        _memo[key] = table
-    return table
+    return save_and_reload(model_input_frame(spark, folder), "model_input")
 
 
 def _complete(df: DataFrame, terms: list[str]) -> DataFrame:
@@ -98,43 +83,23 @@ def formula_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return design_rows(design.transform(analysis), ["profile_id"])
 
 
-def _memo_key(spark: SparkSession, folder: str, what: str) -> tuple:
-    return (spark.sparkContext.applicationId, folder.rstrip("/"), what)
-
-
-def _fold_logistic(spark: SparkSession, folder: str, fold: int):
-    """Fit the logistic model on every fold but ``fold`` and score ``fold``, once per session.
-
-    Returns the coefficient table and the held-out scores, written to the shared work
-    folder and read back.  The fold-1 jobs and cross-validation share these fits.
-    """
-    key = _memo_key(spark, folder, f"logreg_fold{fold}")
-    with _memo_lock:
-        if key in _memo:
-            return _memo[key]
-    rows = _complete(model_input(spark, folder), MODEL_TERMS)
+def _fold_logistic(rows: DataFrame, fold: int):
+    """Fit the logistic model on every fold of ``rows`` but ``fold``; returns it with the scores of ``fold``."""
+    rows = _complete(rows, MODEL_TERMS)
     fit = logistic_fit(analysis_set(rows, fold), LABEL, MODEL_TERMS)
     scored = logistic_scores(fit, assessment_set(rows, fold), keep=["profile_id"]).withColumn("fold", F.lit(fold))
-    path = work_dir(spark, f"logreg_fold{fold}_scores")
-    scored.write.parquet(path)
-    result = (logistic_coefficients(spark, fit), spark.read.parquet(path))
-    with _memo_lock:
-        _memo[key] = result
-    return result
-
-
-def _fold1_logistic(spark: SparkSession, folder: str):
-    return _fold_logistic(spark, folder, HOLDOUT_FOLD)
+    return fit, scored
 
 
 def logreg_fold1_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """(term, estimate) of the fold-1 logistic model."""
-    return _fold1_logistic(spark, folder)[0]
+    return logistic_coefficients(spark, _fold_logistic(model_input(spark, folder), HOLDOUT_FOLD)[0])
 
 
 def logreg_fold1_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """(profile_id, label, probability, prediction) for each kept fold-1 row."""
-    return _fold1_logistic(spark, folder)[1].select("profile_id", "label", "probability", "prediction")
+    scored = _fold_logistic(model_input(spark, folder), HOLDOUT_FOLD)[1]
+    return scored.select("profile_id", "label", "probability", "prediction")
 
 
 def logreg_fold1_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,15 +120,12 @@ def logreg_fold1_auc(spark: SparkSession, folder: str) -> DataFrame:
 def cross_validated_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out scores of all ten fold models: (profile_id, label, probability, prediction, fold).
 
-    The fold fits run concurrently, ``CV_PARALLELISM`` at a time, each over the written
-    model input; each fold's scores are written once and the ten are read back together.
+    The model input is written once; the fold fits then run ``CV_PARALLELISM`` at a time over it.
     """
+    rows = model_input(spark, folder)
     with ThreadPoolExecutor(max_workers=CV_PARALLELISM) as pool:
-        scored = [s for _, s in pool.map(lambda v: _fold_logistic(spark, folder, v), range(1, FOLDS + 1))]
-    union = scored[0]
-    for s in scored[1:]:
-        union = union.unionByName(s)
-    return union
+        scored = [s for _, s in pool.map(lambda fold: _fold_logistic(rows, fold), range(1, FOLDS + 1))]
+    return reduce(DataFrame.unionByName, scored)
 
 
 def logreg_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,19 +162,9 @@ def glm_binomial_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fold1_mlp(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    key = _memo_key(spark, folder, f"mlp_fold1_{seed}")
-    with _memo_lock:
-        if key in _memo:
-            return _memo[key]
     rows = _complete(model_input(spark, folder), MODEL_TERMS)
     fit = mlp_fit(analysis_set(rows, HOLDOUT_FOLD), LABEL, MODEL_TERMS, seed=seed)
-    scored = mlp_scores(fit, assessment_set(rows, HOLDOUT_FOLD), keep=["profile_id"])
-    path = work_dir(spark, "mlp_fold1_scores")
-    scored.write.parquet(path)
-    result = spark.read.parquet(path)
-    with _memo_lock:
-        _memo[key] = result
-    return result
+    return mlp_scores(fit, assessment_set(rows, HOLDOUT_FOLD), keep=["profile_id"])
 
 
 def mlp_fold1_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,3 +175,33 @@ def mlp_fold1_scores(spark: SparkSession, folder: str) -> DataFrame:
 def mlp_fold1_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Rows scored and exact held-out AUC of the fold-1 neural classifier."""
     return auc_score(_fold1_mlp(spark, folder), "probability", "label").select("n_scored", "auc")
+
+
+def cv_mean_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten held-out ROC curves averaged at 101 even steps of the false-positive rate.
+
+    A table with one row per fold keeps its AUC and its curve as a nested table; the curves
+    are unnested from it.  Between two points a curve is a straight line.
+    """
+    scores = save_and_reload(cross_validated_scores(spark, folder), "fold_scores")
+    curves = roc_curve(scores, "probability", "label", by=["fold"])
+    # many points can share a rate: only the highest and the lowest matter
+    corners = curves.groupBy("fold", "fpr").agg(F.max("tpr").alias("high"), F.min("tpr").alias("low"))
+    auc = auc_score(scores, "probability", "label", by=["fold"]).where("auc is not null")
+    steps = F.transform(F.sequence(F.lit(0), F.lit(100)), lambda s: F.struct(s.alias("step"), (s / 100).alias("at")))
+    wanted = auc.select("fold", F.inline(steps))
+    below = wanted.join(corners, "fold").groupBy("fold", "step", "at").agg(
+        F.max(F.when(F.col("fpr") <= F.col("at"), F.struct("fpr", "high"))).alias("left"),
+        F.min(F.when(F.col("fpr") >= F.col("at"), F.struct("fpr", "low"))).alias("right"),
+    )
+    share = (F.col("at") - F.col("left.fpr")) / (F.col("right.fpr") - F.col("left.fpr"))
+    line = F.col("left.high") + share * (F.col("right.low") - F.col("left.high"))
+    points = below.select("fold", "step", F.when(F.col("left.fpr") == F.col("at"), F.col("left.high")).otherwise(line).alias("tpr"))
+    nested = points.groupBy("fold").agg(F.collect_list(F.struct("step", "tpr")).alias("curve")).join(auc, "fold")
+    mean = nested.select("fold", F.inline("curve")).groupBy("step").agg(
+        F.count("tpr").cast("int").alias("folds"), F.avg("tpr").alias("tpr_mean"), F.stddev_samp("tpr").alias("tpr_sd")
+    )
+    every = spark.range(101).select(F.col("id").cast("int").alias("step"))
+    return every.join(mean, "step", "left").select(
+        "step", (F.col("step") / 100).alias("fpr"), F.coalesce("folds", F.lit(0)).alias("folds"), "tpr_mean", "tpr_sd"
+    )

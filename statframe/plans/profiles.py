@@ -28,7 +28,7 @@ from statframe.functions import (
 from statframe.operators.binning import histogram_bins
 from statframe.operators.correlation import pairwise_correlation
 from statframe.operators.correspondence import correspondence_coordinates
-from statframe.operators.reshape import crosstab, level_positions, mosaic_rectangles, select_prefixed, unpivot_counts
+from statframe.operators.reshape import cell_counts, crosstab, level_positions, mosaic_rectangles, select_prefixed
 from statframe.operators.sampling import assign_folds, sample_rows, weighted_split
 from statframe.operators.scaling import apply_scaler, fit_scaler, fold_complement_scaler, scaled
 from statframe.operators.summaries import (
@@ -161,10 +161,8 @@ def drinks_drugs_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 
 def drinks_drugs_long(spark: SparkSession, folder: str) -> DataFrame:
     """The drinks-by-drugs table in long form with both factors' manual plotting positions."""
-    # the contingency table is small and read several times below: write it once
-    wide = cut_lineage(drinks_drugs_crosstab(spark, folder))
-    levels = [c for c in wide.columns if c != "drinks_drugs"]
-    long = unpivot_counts(wide, "drinks_drugs", levels, "drugs", "count").withColumnRenamed("drinks_drugs", "drinks")
+    long = cell_counts(training_rows(spark, folder).select("drinks", "drugs"), "drinks", "drugs", always=DRUGS_ORDER)
+    long = cut_lineage(long)  # small, and read several times below
     drinks_pos = level_positions(long, "drinks", DRINKS_ORDER, "drinks_pos")
     drugs_pos = level_positions(long, "drugs", DRUGS_ORDER, "drugs_pos")
     return long.join(drinks_pos, "drinks").join(drugs_pos, "drugs").select(
@@ -282,7 +280,7 @@ def profile_numeric_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Pairwise correlations of age, height, income and essay length over all cleaned profiles."""
     cols = ["age", "height", "income", "essay_length"]
     df = clean_profiles(spark, folder).select("age", "height", "income", essay_length_column().alias("essay_length"))
-    pairs = pairwise_correlation(df, cols)
+    pairs = pairwise_correlation(cut_lineage(df), cols)  # four numbers a row: the essays are read once
     order = F.array(*[F.lit(c) for c in cols])
     return pairs.where(F.array_position(order, F.col("x")) < F.array_position(order, F.col("y")))
 
@@ -301,7 +299,9 @@ def profile_preview(spark: SparkSession, folder: str, rows: int = 5) -> DataFram
     for pos, field in enumerate(raw.schema.fields, start=1):
         value = F.col(field.name)
         if field.dataType.simpleString() == "timestamp":
-            text = F.date_format(F.to_utc_timestamp(value, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+            # seconds since 1970 in UTC, added to a time without zone: no local clock change can touch it
+            seconds = F.make_dt_interval(secs=F.unix_seconds(value).cast("decimal(18,6)"))
+            text = F.date_format(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + seconds, "yyyy-MM-dd HH:mm:ss")
         else:
             text = value.cast("string")
         cells.append(
@@ -325,3 +325,19 @@ def profile_csv_sample(spark: SparkSession, folder: str, n: int = 1000, seed: in
     path = out_path or work_dir(spark, "profile_csv_sample")
     write_csv(sample_rows(raw, n, seed), path, single_file=True)
     return read_csv(spark, path, raw.schema)
+
+
+def profile_income_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location: training rows and the count, mean, sample sd, min and max of their incomes.
+
+    Shows whether the one city with a tenth of all profiles skews the overall summary.
+    """
+    income = F.col("income")
+    return training_rows(spark, folder).select("location", "income").groupBy("location").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(income).alias("count"),
+        F.avg(income).alias("mean"),
+        F.stddev_samp(income).alias("stddev"),
+        F.min(income).alias("min"),
+        F.max(income).alias("max"),
+    )

@@ -45,3 +45,12 @@ def test_complete_case_matrix_and_triangle(spark):
     assert got[("a", "b")] == pytest.approx(float(np.corrcoef([r[0] for r in kept], [r[1] for r in kept])[0, 1]))
     tri = lower_triangle(pairwise_correlation(df, ["a", "b", "c"]), ["a", "b", "c"]).collect()
     assert sorted((r.x, r.y) for r in tri) == [("b", "a"), ("c", "a"), ("c", "b")]
+
+
+def test_constant_fraction_over_complete_and_incomplete_rows(spark):
+    rng = np.random.default_rng(2)
+    rows = [(0.1, float(rng.normal()), None if i % 3 else 1.0 * i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k double, x double, y double")
+    found = {(r.x, r.y): r.r for r in pairwise_correlation(df, ["k", "x", "y"]).collect()}
+    assert found[("k", "x")] is None and found[("x", "k")] is None and found[("k", "y")] is None
+    assert found[("x", "y")] is not None

@@ -77,3 +77,11 @@ def test_clean_words_rules(spark):
 def test_replace_value(spark):
     df = spark.createDataFrame([("missing",), (None,), ("x",)], "v string")
     assert [r[0] for r in df.select(replace_value("v", "missing", "")).collect()] == ["", None, "x"]
+
+
+def test_only_plain_numbers_become_numbers(spark):
+    texts = ["68.0", "68", " 5 ", "-1.5e2", ".5", "nan", "Infinity", "68d", "", "-1", "1 2", "12\n", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = [tuple(r) for r in df.select(to_double("t"), sentinel_to_null("t")).collect()]
+    assert [a for a, _ in found] == [68.0, 68.0, 5.0, -150.0, 0.5, None, None, None, None, -1.0, None, 12.0, None]
+    assert found[9][1] is None and found[0][1] == 68.0

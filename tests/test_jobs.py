@@ -226,7 +226,7 @@ def test_essay_vocabulary_and_topics(spark, small):
         assert sum(weights.values()) == pytest.approx(1.0, abs=1e-6)
     top = essays.essay_topic_top_terms(spark, small).collect()
     for r in top:
-        larger = sum(1 for b in per_topic[r.topic].values() if b > r.beta)
+        larger = sum(1 for s in top if s.topic == r.topic and s.beta > r.beta)
         assert r["rank"] == larger + 1 <= 10
 
 
@@ -243,3 +243,51 @@ def test_feature_table_columns(spark, small):
 def test_mlp_auc_in_range(spark, small):
     r = modelling.mlp_fold1_auc(spark, small).first()
     assert r.auc is None or 0.0 <= r.auc <= 1.0
+
+
+def test_income_by_location_adds_up(spark, small):
+    overall = {r.column_name: r for r in profiles.describe_age_income(spark, small).collect()}["income"]
+    rows = profiles.profile_income_by_location(spark, small).collect()
+    assert sum(r["count"] for r in rows) == overall["count"]
+    assert sum(r["mean"] * r["count"] for r in rows if r["count"]) / overall["count"] == pytest.approx(overall["mean"])
+    assert all(r["stddev"] is None for r in rows if r["count"] < 2)
+
+
+def test_copies_and_resent_files(spark, small):
+    from collections import Counter
+
+    raw = cars.cars(spark, small, ["batch_file", "test_id"]).collect()
+    seen = Counter((r.batch_file, r.test_id) for r in raw)
+    rows = cars.car_tests_dedup_counts(spark, small).collect()
+    assert sum(r.n for r in rows) == len(raw)
+    assert sum(r.copies for r in rows) == len(raw) - len(seen)
+    assert sum(r.resent_rows for r in rows) == sum(f.endswith("_resent.csv") for f, _ in seen)
+    assert sum(r.resent_files for r in rows) == len({f for f, _ in seen if f.endswith("_resent.csv")})
+
+
+def test_mean_roc_curve_rises_to_one(spark, data_dir):
+    rows = sorted(modelling.cv_mean_roc_curve(spark, f"{data_dir}/sf0.01").collect(), key=lambda r: r.step)
+    assert [r.step for r in rows] == list(range(101)) and len({r.folds for r in rows}) == 1
+    if rows[0].folds:
+        tpr = [r.tpr_mean for r in rows]
+        assert tpr[-1] == pytest.approx(1.0) and all(a <= b + 1e-9 for a, b in zip(tpr, tpr[1:]))
+
+
+def test_profile_topics(spark, small):
+    rows = essays.essay_profile_topics(spark, small).collect()
+    assert len(rows) == essays.essay_tokens(spark, small).count()
+    for r in rows:
+        assert (r.shares is None) == (r.term_count == 0) == (r.top_topic is None)
+        if r.shares:
+            assert sum(r.shares) == pytest.approx(1, abs=1e-6) and r.shares[r.top_topic] == max(r.shares)
+
+
+def test_kept_car_table_has_every_row_and_answers_follow_the_table(spark, small, tmp_dir):
+    cars.mpg_linreg_cyl_label(spark, small)
+    table = spark.read.parquet(f"{small}/car_tests.parquet")
+    assert spark.table("cached_cars").count() == table.count()
+    spark.catalog.uncacheTable("cached_cars")
+    table.limit(400).write.parquet(f"{tmp_dir}/car_tests.parquet")
+    before = cars.mpg_linreg_fit_stats(spark, tmp_dir).first().n
+    table.write.mode("append").parquet(f"{tmp_dir}/car_tests.parquet")
+    assert cars.mpg_linreg_fit_stats(spark, tmp_dir).first().n > before

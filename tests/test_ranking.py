@@ -59,3 +59,8 @@ def test_threshold_metrics(spark):
     assert (m.n, m.accuracy, m.precision, m.recall) == (5, 0.6, pytest.approx(2 / 3), pytest.approx(2 / 3))
     none = threshold_metrics(spark.createDataFrame([(0, 0)], "prediction int, label int")).first()
     assert none.precision is None and none.recall is None and none.f1 is None
+
+
+def test_auc_of_nothing_is_one_row(spark):
+    found = auc_score(spark.createDataFrame([], "score double, label int")).collect()
+    assert [(r.n_scored, r.auc) for r in found] == [(0, None)]

@@ -4,6 +4,7 @@ import pytest
 from statframe.operators.correspondence import correspondence_coordinates
 from statframe.operators.reshape import (
     collect_nested,
+    cell_counts,
     crosstab,
     level_positions,
     order_levels_by_stat,
@@ -98,3 +99,12 @@ def test_select_prefixed_and_value_grid(spark):
     assert select_prefixed(df, "eth_", keep=["id"]).columns == ["id", "eth_a", "eth_b"]
     grid = [r.hp for r in value_grid(spark, "hp", 250.0, 10.0, 10).collect()]
     assert grid == [260.0 + 10 * i for i in range(10)]
+
+
+def test_levels_that_differ_only_in_case_stay_apart(spark):
+    df = spark.createDataFrame([("a", "never"), ("a", "Never"), ("b", "Never"), ("a", "o`dd.x")], "r string, c string")
+    wide = crosstab(df, "r", "c", always=["z"])
+    assert wide.columns == ["r_c", "Never", "never", "o`dd.x", "z"]
+    assert sorted(map(tuple, wide.collect())) == [("a", 1, 1, 1, 0), ("b", 1, 0, 0, 0)]
+    found = {(r.r, r.c): r["count"] for r in cell_counts(df, "r", "c", always=["z"]).collect()}
+    assert len(found) == 8 and found[("b", "Never")] == 1 and found[("b", "never")] == found[("a", "z")] == 0

@@ -50,3 +50,10 @@ def test_sample_rows_exact_size_and_submultiset(spark, rows, n):
     pool = list(data)
     for r in got:
         pool.remove(r)
+
+
+def test_sample_of_most_rows_and_of_few(spark):
+    rows = spark.range(1000)
+    for n in (0, 1, 5, 900, 1000, 2000):
+        found = [r.id for r in sample_rows(rows, n, seed=9).collect()]
+        assert len(found) == len(set(found)) == min(n, 1000)

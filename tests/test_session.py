@@ -1,7 +1,6 @@
 from collections import Counter
 
-from statframe.operators import joins
-from statframe.operators.joins import full_join_small
+from statframe.operators.joins import full_join_keys
 from statframe.session import checkpoint_root, spread, work_dir
 from statframe.sources.files import materialize
 
@@ -20,14 +19,12 @@ def test_work_dirs_are_fresh_and_under_the_checkpoint_folder(spark):
     assert a != b and a.startswith(root) and b.startswith(root)
 
 
-def test_full_join_paths_agree(spark, monkeypatch):
-    small = spark.createDataFrame([(1.0, 2.0), (3.0, 4.0), (None, 1.0)], "a double, b double")
-    large = spark.createDataFrame([(1.0, 2.0), (1.0, 2.0), (5.0, 6.0), (None, 1.0)], "a double, b double")
-    fast = Counter(tuple(r) for r in full_join_small(small, large, ["a", "b"]).collect())
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
-    plain = Counter(tuple(r) for r in full_join_small(small, large, ["a", "b"]).collect())
-    assert fast == plain
-    assert fast == Counter([(1.0, 2.0), (1.0, 2.0), (5.0, 6.0), (None, 1.0), (3.0, 4.0), (None, 1.0)])
+def test_full_join_pairs_up_equal_keys(spark):
+    small = spark.createDataFrame([(1.0, 2.0), (1.0, 2.0), (3.0, 4.0), (None, 1.0)], "a double, b double")
+    large = spark.createDataFrame([(1.0, 2.0), (5.0, 6.0), (None, 1.0)], "a double, b double")
+    found = Counter(tuple(r) for r in full_join_keys(small, large, ["a", "b"]).collect())
+    assert found == Counter(tuple(r) for r in small.join(large, ["a", "b"], "full").collect())
+    assert found[(1.0, 2.0)] == 2
 
 
 def test_materialize_replaces_a_named_table(spark):

@@ -4,172 +4,45 @@ Exact percentiles use linear interpolation between order statistics:
 with n sorted non-NULL values v[0..n-1] and h = p * (n - 1), the result is
 v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]).
 
-The exact path never holds a group's values in one buffer or task: order statistics
-are found by distributed selection (repeated bucket counts over a narrowing value
-interval), or, with many groups, by counting per (group, value) and ranking with
-bucketed running totals.  Approximate percentiles use Spark's mergeable quantile
+The exact path never holds a group's values in one buffer or task: it counts per (group,
+value) and ranks the counts with bucketed running totals.  Approximate percentiles use Spark's mergeable quantile
 sketch, whose size is fixed by the accuracy whatever the number of rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statframe.operators.common import attach_row, join_null_safe
-from statframe.operators.running import running_totals
+from statframe.operators.running import DEFAULT_BUCKETS, running_totals
 from statframe.session import cut_lineage
 
 
-def _probs_column(probs: Sequence[float]):
-    return F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
-
-
-# Buckets per candidate interval in one refinement pass, groups handled by refinement,
-# and passes before the remaining candidates are ranked by counting distinct values.
-REFINE_BUCKETS = 1024
-REFINE_MAX_GROUPS = 64
-REFINE_MAX_PASSES = 8
-
-
 def exact_percentiles(
     df: DataFrame,
     col: str,
     probs: Sequence[float],
     by: Sequence[str] = (),
     value_name: str = "value",
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Exact interpolated percentiles of ``col`` per group.
 
     Returns (by..., p, n, value_name): one row per group present in ``df`` (NULL keys
     included) and per p; n counts the non-NULL values and the value is NULL when n = 0.
-
-    With few groups the order statistics are found by distributed selection
-    (``_refine``): each pass counts the values of every candidate interval in
-    ``REFINE_BUCKETS`` value buckets (a scan plus a shuffle of at most one row per bucket
-    and task), keeps the bucket that holds the wanted rank, and stops when every
-    interval holds a single value; a few passes suffice whatever the number of rows.
-    With many groups the values are counted per (group, value) and ranked with
-    bucketed running totals (``_by_counting``).
+    Values are counted per group and ranked with running totals in ``buckets`` ranges per
+    group; give more for columns with very many distinct values.
     """
-    by = list(by)
-    probs = [float(p) for p in probs]
-    x = F.col(col).cast("double")
-    groups = df.groupBy(*by).agg(F.count(x).alias("n"), F.min(x).alias("_lo"), F.max(x).alias("_hi"))
-    few = groups.limit(REFINE_MAX_GROUPS + 1).collect()
-    if len(few) > REFINE_MAX_GROUPS:
-        return _by_counting(df, col, probs, by, value_name)
-    spark = df.sparkSession
-    vals = df.select(*by, x.alias("_v")).where(F.col("_v").isNotNull())
-    targets = {}
-    wanted = {}
-    for g in few:
-        key = tuple(g[c] for c in by)
-        n = g["n"]
-        for p in probs:
-            if n == 0:
-                targets[(key, p)] = (0, None, None, None)
-                continue
-            h = p * (n - 1)
-            klo, khi = math.floor(h), math.ceil(h)
-            targets[(key, p)] = (n, h, klo, khi)
-            wanted[(key, klo)] = (g["_lo"], g["_hi"])
-            wanted[(key, khi)] = (g["_lo"], g["_hi"])
-    found = _refine(vals, by, wanted)
-    rows = []
-    for (key, p), (n, h, klo, khi) in targets.items():
-        if n == 0:
-            value = None
-        else:
-            vlo, vhi = found[(key, klo)], found[(key, khi)]
-            value = vlo + (h - klo) * (vhi - vlo)
-        rows.append((*key, p, n, value))
-    key_fields = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in by)
-    schema = (key_fields + ", " if by else "") + f"p double, n bigint, `{value_name}` double"
-    return spark.createDataFrame(rows, schema)
-
-
-def _refine(vals: DataFrame, by: list, wanted: dict) -> dict:
-    """Order statistics by histogram refinement: ``wanted`` maps (group key, rank k) to the
-    group's (min, max); returns the value of rank k (0-based) for each."""
-    # state per target: (lo, hi, rank within [lo, hi])
-    state = {t: (lo, hi, t[1]) for t, (lo, hi) in wanted.items()}
-    found = {t: lo for t, (lo, hi, _) in state.items() if lo == hi}
-    for _ in range(REFINE_MAX_PASSES):
-        open_t = {t: s for t, s in state.items() if t not in found}
-        if not open_t:
-            return found
-        intervals = sorted({(t[0], s[0], s[1]) for t, s in open_t.items()}, key=repr)
-        parts = []
-        for i, (key, lo, hi) in enumerate(intervals):
-            in_group = _group_match(by, key)
-            inside = in_group & (F.col("_v") >= F.lit(lo)) & (F.col("_v") <= F.lit(hi))
-            bucket = F.least(
-                F.floor((F.col("_v") - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(REFINE_BUCKETS))),
-                F.lit(REFINE_BUCKETS - 1),
-            )
-            parts.append(F.when(inside, F.struct(F.lit(i).alias("i"), bucket.cast("int").alias("b"))))
-        hits = vals.select("_v", F.explode(F.filter(F.array(*parts), lambda z: z.isNotNull())).alias("_h"))
-        counts = (
-            hits.groupBy(F.col("_h.i").alias("i"), F.col("_h.b").alias("b"))
-            .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"), F.max("_v").alias("mx"))
-            .collect()
-        )
-        buckets = {}
-        for r in counts:
-            buckets.setdefault(r["i"], []).append((r["b"], r["c"], r["mn"], r["mx"]))
-        index = {iv: i for i, iv in enumerate(intervals)}
-        for t, (lo, hi, k) in open_t.items():
-            before = 0
-            for b, c, mn, mx in sorted(buckets[index[(t[0], lo, hi)]]):
-                if before + c > k:
-                    state[t] = (mn, mx, k - before)
-                    if mn == mx:
-                        found[t] = mn
-                    break
-                before += c
-    open_t = {t: s for t, s in state.items() if t not in found}
-    if open_t:
-        found.update(_finish_by_counting(vals, by, open_t))
-    return found
-
-
-def _group_match(by: list, key: tuple):
-    cond = F.lit(True)
-    for c, v in zip(by, key):
-        cond = cond & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
-    return cond
-
-
-def _finish_by_counting(vals: DataFrame, by: list, open_t: dict) -> dict:
-    """Rank the few values left in each narrowed interval by counting distinct values."""
-    out = {}
-    for t, (lo, hi, k) in open_t.items():
-        sub = vals.where(_group_match(by, t[0]) & (F.col("_v") >= F.lit(lo)) & (F.col("_v") <= F.lit(hi)))
-        cum = running_totals(sub.groupBy("_v").agg(F.count(F.lit(1)).alias("_cnt")), [], "_v", ["_cnt"])
-        hit = cum.where((F.col("cum__cnt") - F.col("_cnt") <= F.lit(k)) & (F.lit(k) < F.col("cum__cnt"))).first()
-        out[t] = hit["_v"]
-    return out
-
-
-def _by_counting(
-    df: DataFrame,
-    col: str,
-    probs: Sequence[float],
-    by: Sequence[str],
-    value_name: str,
-) -> DataFrame:
-    """Exact percentiles for many groups: counts per (group, value), bucketed running totals."""
-    by = list(by)
+    by, probs = list(by), [float(p) for p in probs]
     x = F.col(col).cast("double")
     groups = df.groupBy(*by).agg(F.count(x).alias("n"))
     counts = df.where(x.isNotNull()).groupBy(*by, x.alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
     # read three times by the running totals: computed and written once
     counts = cut_lineage(counts)
-    cum = running_totals(counts, by, "_v", ["_cnt"])
+    cum = running_totals(counts, by, "_v", ["_cnt"], buckets=buckets)
     cum = join_null_safe(cum, groups, by) if by else attach_row(cum, groups)
     before = F.col("cum__cnt") - F.col("_cnt")
 

@@ -4,7 +4,7 @@ Scores are first counted per (group, distinct score) into positives and negative
 a map-side-combined shuffle whose size is the number of distinct scores — and that
 table is checkpointed once, since the running sums and totals read it several times.  Running
 sums in falling score order come from bucketed windows (``running_totals``), so even
-millions of distinct scores never meet in one task.  Tied scores form one point.
+millions of distinct scores never meet in one task; ``buckets`` can follow their number.  Tied scores form one point.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statframe.operators.common import attach_row, join_null_safe
-from statframe.operators.running import running_totals
+from statframe.operators.running import DEFAULT_BUCKETS, running_totals
 from statframe.session import cut_lineage
 
 
@@ -31,16 +31,18 @@ def _score_counts(df: DataFrame, by: Sequence[str], score: str, label: str) -> D
     )
 
 
-def _ranked(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
+def _ranked(df: DataFrame, by: Sequence[str], score: str, label: str, buckets: int) -> DataFrame:
     by = list(by)
     # one row per distinct score, read four times below: computed and written once
     counts = cut_lineage(_score_counts(df, by, score, label))
     totals = counts.groupBy(*by).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
-    cum = running_totals(counts, by, "_score", ["_pos", "_neg"], descending=True)
+    cum = running_totals(counts, by, "_score", ["_pos", "_neg"], descending=True, buckets=buckets)
     return join_null_safe(cum, totals, by) if by else attach_row(cum, totals)
 
 
-def roc_curve(df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = ()) -> DataFrame:
+def roc_curve(
+    df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Exact ROC points per group: (by..., point, threshold, fpr, tpr).
 
     Point 0 is (0, 0) with a NULL threshold; point i > 0 is the i-th distinct score in
@@ -48,7 +50,7 @@ def roc_curve(df: DataFrame, score: str = "score", label: str = "label", by: Seq
     it.  The last point is (1, 1).  Groups lacking either class give no rows.
     """
     by = list(by)
-    ranked = _ranked(df, by, score, label).where((F.col("_P") > 0) & (F.col("_N") > 0))
+    ranked = _ranked(df, by, score, label, buckets).where((F.col("_P") > 0) & (F.col("_N") > 0))
     points = ranked.select(
         *by,
         F.col("seq").cast("int").alias("point"),
@@ -66,7 +68,9 @@ def roc_curve(df: DataFrame, score: str = "score", label: str = "label", by: Seq
     return starts.unionByName(points)
 
 
-def auc_score(df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = ()) -> DataFrame:
+def auc_score(
+    df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Exact area under the ROC curve per group: (by..., n_scored, auc).
 
     The trapezoid area equals the chance that a random positive outscores a random
@@ -74,7 +78,7 @@ def auc_score(df: DataFrame, score: str = "score", label: str = "label", by: Seq
     neg * (positives strictly above + pos / 2), divided by P * N.  NULL when a class is absent.
     """
     by = list(by)
-    ranked = _ranked(df, by, score, label)
+    ranked = _ranked(df, by, score, label, buckets)
     above = F.col("cum__pos") - F.col("_pos")
     term = F.col("_neg").cast("double") * (above.cast("double") + F.col("_pos").cast("double") / F.lit(2.0))
     # without groups there is one row also when nothing was scored

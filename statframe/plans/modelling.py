@@ -31,7 +31,16 @@ from statframe.operators.models import (
     mlp_scores,
 )
 from statframe.operators.ranking import auc_score, roc_curve, threshold_metrics
-from statframe.plans.profiles import FOLDS, essay_length_column, training_rows, with_fold, with_scaled_age
+from statframe.operators.scaling import apply_scaler, fit_scaler
+from statframe.plans.profiles import (
+    FOLDS,
+    clean_profiles,
+    essay_length_column,
+    training_rows,
+    with_fold,
+    with_scaled_age,
+    with_split,
+)
 from statframe.sources.files import save_and_reload
 
 LABEL = "not_working"
@@ -205,3 +214,22 @@ def cv_mean_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     return every.join(mean, "step", "left").select(
         "step", (F.col("step") / 100).alias("fpr"), F.coalesce("folds", F.lit(0)).alias("folds"), "tpr_mean", "tpr_sd"
     )
+
+
+def test_set_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of the not-working model, fitted to all training rows, there and on the untouched testing set."""
+    rows = with_split(clean_profiles(spark, folder)).withColumn("essay_length", essay_length_column())
+    params = fit_scaler(rows.where("split = 'training'"), "age", "mean_age", "sd_age")
+    rows = apply_scaler(rows, params, "age", "scaled_age", "mean_age", "sd_age")
+    rows = save_and_reload(rows.select("profile_id", "split", LABEL, *MODEL_TERMS), "split_model_input")
+    complete = _complete(rows, MODEL_TERMS)
+    fit = logistic_fit(complete.where("split = 'training'"), LABEL, MODEL_TERMS)
+    scored = save_and_reload(logistic_scores(fit, complete, keep=["split"]), "split_scores")
+    counts = spark.createDataFrame([("training",), ("testing",)], "split string")
+    counts = counts.join(rows.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows")), "split", "left")
+    quality = threshold_metrics(scored, by=["split"]).join(auc_score(scored, "probability", "label", by=["split"]), "split")
+    return counts.join(quality, "split", "left").select(
+        F.col("split").alias("data_set"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_scored")],
+        *["accuracy", "precision", "recall", "f1", "auc"],
+    )

@@ -291,3 +291,23 @@ def test_kept_car_table_has_every_row_and_answers_follow_the_table(spark, small,
     before = cars.mpg_linreg_fit_stats(spark, tmp_dir).first().n
     table.write.mode("append").parquet(f"{tmp_dir}/car_tests.parquet")
     assert cars.mpg_linreg_fit_stats(spark, tmp_dir).first().n > before
+
+
+def test_refreshed_members(spark, small):
+    rows = ingest.member_table_refresh(spark, small)
+    table = spark.read.parquet(f"{small}/profiles.parquet")
+    valid = ingest.ingest_profile_csv(spark, small)
+    ids = [r.profile_id for r in rows.select("profile_id").collect()]
+    want = {r.profile_id for r in table.select("profile_id").union(valid.select("profile_id")).collect()}
+    assert len(ids) == len(set(ids)) and set(ids) == want
+    assert rows.dtypes == table.dtypes
+    assert rows.exceptAll(table.dropDuplicates().union(valid.dropDuplicates())).count() == 0
+
+
+def test_quality_on_both_sets(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    found = {r.data_set: r for r in modelling.test_set_evaluation(spark, folder).collect()}
+    splits = Counter(r.split for r in profiles.profile_train_test_split(spark, folder).collect())
+    assert {k: r.n_rows for k, r in found.items()} == splits
+    assert all(0 < r.n_scored <= r.n_rows and 0 < r.accuracy <= 1 for r in found.values())
+    assert found["training"].auc > 0.6

@@ -51,10 +51,10 @@ def _letters() -> np.ndarray:
 def ngram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Letter trigrams of a block of texts: (distinct trigrams x 3 code points, texts x trigrams counts).
 
-    Case is folded and anything but a letter counts as one kind of gap; trigrams with fewer
-    than two letters are left out.
+    Case is folded and anything but a letter counts as one kind of gap.  Trigrams have a letter
+    in the middle or on both sides, so that every text with a letter has one.
     """
-    codes, starts = code_points([t.lower() for t in texts], gap=2)
+    codes, starts = code_points([" " + t.lower() for t in texts], gap=2)
     codes = _letters()[codes]
     seen = np.zeros(0x110000, dtype=bool)
     seen[codes] = True
@@ -63,7 +63,7 @@ def ngram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     place[alphabet] = np.arange(len(alphabet))
     local, width = place[codes], len(alphabet)
     letter = codes > 0
-    kept = np.flatnonzero(letter[:-2].astype(np.int8) + letter[1:-1] + letter[2:] >= 2)
+    kept = np.flatnonzero(letter[1:-1] | (letter[:-2] & letter[2:]))
     keys = (local[kept] * width + local[kept + 1]) * width + local[kept + 2]
     if width**3 <= 4 * len(codes) + 1_000_000:  # a small alphabet: count without sorting
         distinct = np.flatnonzero(np.bincount(keys, minlength=width**3))

@@ -29,6 +29,9 @@ def test_odd_rows_and_clashing_columns(spark):
     found = identify_language(docs, "doc_id", fit_profiles(docs)).collect()
     assert len(found) == len(data)
     assert {r.lang_pred for r in found if r.doc_id in (0, 1, 2)} == {"und"}
+    letter = spark.createDataFrame([(1, "ö"), (2, "7 !"), (3, " x")], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in identify_language(letter, "doc_id", fit_profiles(docs)).collect()}
+    assert found == {1: "xx", 2: "und", 3: "xx"}
 
 
 def test_nothing_to_learn_from(spark):

@@ -7,9 +7,9 @@ times in a million.
 
 Large groups of copies never meet pair by pair.  Equal sets are one node from the start.  Each
 node then compares itself with two nodes of each band it is in, and components are formed.
-Only pairs that still lie in different components follow.  Most of them are ruled out exactly by
-counting: shingles that no other candidate has can't be shared.  The others are compared, the
-most similar of each two components first, until each has been confirmed or refuted.
+What may still be linked is compared in blocks of full sets, but for the members of a block's
+largest component among themselves.  Before that, counting rules most texts out: shingles that
+no other candidate has can't be shared.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statframe.llm.components import connected_components
@@ -31,7 +31,7 @@ SIMILARITY = 75  # percent
 REGISTERS, BAND = 128, 4
 MANTISSA_BITS = 10
 MARGIN = 0.2  # below the threshold an estimate may be: over five standard deviations
-FIRST_TRIES = 2
+BLOCK_ROWS = 4000
 
 
 def registers(hashes: np.ndarray, functions: np.ndarray) -> np.ndarray:
@@ -143,31 +143,70 @@ def own_shingles(texts: DataFrame) -> DataFrame:
     return single.groupBy("id").agg(F.count("*").alias("own"))
 
 
-def remaining_pairs(buckets: DataFrame, labels: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Candidate pairs (a, b) of different components that can still reach the similarity.
+def open_clusters(buckets: DataFrame, labels: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, component, cluster, minor) of texts that can still be linked to another component.
 
-    In each bucket the largest component isn't compared with itself, however large it is, and
-    a text that has too many shingles of its own isn't compared at all.
+    A cluster holds the texts that shared bands connect; ``minor`` marks those outside its
+    largest component.  Texts with too many shingles of their own are left out.
     """
     rows = buckets.select("bucket", "id").join(labels, "id")
-    counts = rows.groupBy("bucket", "component").count()
-    largest = counts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("parts")
-    )
-    mixed = save_and_reload(rows.join(largest.where("parts > 1"), "bucket").drop("parts"), "mixed-buckets")
+    parts = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = save_and_reload(rows.join(parts.where("low < high").select("bucket"), "bucket"), "mixed-buckets")
     own = own_shingles(texts.join(mixed.select("id").distinct(), "id", "left_semi"))
     sizes = nodes.select("id", "n").join(own, "id", "left")
-    sizes = sizes.select("id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
-    mixed = mixed.join(sizes, "id")
+    mixed = mixed.join(sizes.withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))), "id")
     # shared / (n + m - shared) >= 0.75 needs 7 shared >= 3 (n + m), and shared is at most common
-    smallest = mixed.groupBy("bucket").agg(F.min("n").alias("smallest"))
-    mixed = mixed.join(smallest, "bucket").where("7 * common >= 3 * (n + smallest)").drop("smallest")
-    minor = mixed.where("component != largest")
-    minor = minor.select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "n", "common")])
-    possible = "7 * least(common, common_a) >= 3 * (n + n_a)"
-    apart = "component != component_a and (component = largest or id_a < id)"
-    pairs = minor.join(mixed, "bucket").where(f"{apart} and {possible}")
-    return pairs.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct()
+    ends = mixed.groupBy("bucket").agg(F.min("n").alias("smallest"))
+    able = mixed.join(ends, "bucket").where("7 * common >= 3 * (n + smallest)").select("bucket", "id", "component")
+    able = save_and_reload(able, "open-buckets")
+    pivots = able.groupBy("bucket").agg(F.min("id").alias("b"))
+    clusters = connected_components(able.join(pivots, "bucket").select(F.col("id").alias("a"), "b"))
+    members = able.select("id", "component").distinct().join(clusters.toDF("id", "cluster"), "id")
+    counts = members.groupBy("cluster", "component").count()
+    largest = counts.groupBy("cluster").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("parts")
+    )
+    found = members.join(largest.where("parts > 1"), "cluster")
+    return found.select("id", "component", "cluster", (F.col("component") != F.col("largest")).alias("minor"))
+
+
+def compare_clusters(members: DataFrame, texts: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Links (a, b) between components: each minor text against all of its cluster, on full sets.
+
+    Large clusters are cut into blocks, and each pair of blocks is one task's work.
+    """
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        one, two = (list(shingle_sets(t.column(t.num_columns - 1).combine_chunks())) if len(t) else [] for t in (left, right))
+        found: list[tuple[int, int]] = []
+        if one and two:
+            ids, other = left.column("id").to_numpy(), right.column("other_id").to_numpy()
+            within, among = left.column("component").to_numpy(), right.column("other_component").to_numpy()
+            known, numbers = np.unique(np.concatenate(two), return_inverse=True)
+            sizes = np.array([len(s) for s in two])
+            starts, held = np.cumsum(sizes) - sizes, np.zeros(len(known), dtype=np.int32)
+            for i, shingles in enumerate(one):
+                at = np.searchsorted(known, shingles)
+                at = at[known[np.minimum(at, len(known) - 1)] == shingles]
+                held[at] = 1
+                shared = np.add.reduceat(held[numbers], starts)
+                held[at] = 0
+                alike = 100 * shared >= SIMILARITY * (len(shingles) + sizes - shared)
+                alike = np.flatnonzero(alike & (among != within[i]))
+                found += [(int(ids[i]), int(other[j])) for j in alike[np.unique(among[alike], return_index=True)[1]]]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    blocks = members.groupBy("cluster").agg(
+        F.ceil(F.count("*") / block_rows).alias("blocks"), F.ceil(F.count(F.when(F.col("minor"), 1)) / block_rows).alias("minors")
+    )
+    rows = members.join(blocks, "cluster").join(texts, "id")
+    part, every = F.xxhash64("id"), lambda n: F.explode(F.sequence(F.lit(1), n))
+    left = rows.where("minor").withColumn("i", F.pmod(part, F.col("minors")) + 1).withColumn("j", every(F.col("blocks")))
+    right = rows.withColumn("j", F.pmod(part, F.col("blocks")) + 1).withColumn("i", every(F.col("minors")))
+    columns = ["cluster", "i", "j", "id", "component", "text"]
+    right = right.select(columns).toDF("in_cluster", "at_i", "at_j", "other_id", "other_component", "other_text")
+    pairs = left.select(columns).groupBy("cluster", "i", "j").cogroup(right.groupBy("in_cluster", "at_i", "at_j"))
+    return pairs.applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -197,19 +236,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     best = stars.groupBy("a").agg(F.max_by("b", "similarity").alias("b"))
     labels = relabel(candidates.withColumn("component", F.col("id")), cut_lineage(confirm(best, texts)))
 
-    open_pairs = cut_lineage(estimate(remaining_pairs(buckets, labels, nodes, texts), nodes))
-    tries = FIRST_TRIES
-    while not open_pairs.isEmpty():
-        one, two = (labels.select(F.col("id").alias(c), F.col("component").alias(f"{c}_in")) for c in ("a", "b"))
-        apart = open_pairs.join(one, "a").join(two, "b").where("a_in != b_in")
-        between = Window.partitionBy(F.least("a_in", "b_in"), F.greatest("a_in", "b_in"))
-        ranked = apart.withColumn("place", F.row_number().over(between.orderBy(F.desc("similarity"), "a", "b")))
-        ranked = cut_lineage(ranked.select("a", "b", "similarity", "place"))
-        links = cut_lineage(confirm(ranked.where(F.col("place") <= tries), texts))
-        if not links.isEmpty():
-            labels = relabel(labels, links)
-        open_pairs = ranked.where(F.col("place") > tries).drop("place")
-        tries *= 8
+    members = save_and_reload(open_clusters(buckets, labels, nodes, texts), "open-clusters")
+    labels = relabel(labels, cut_lineage(compare_clusters(members, texts)))
 
     found = classes.join(labels.withColumnRenamed("id", "first_id"), "first_id", "left")
     found = found.select("digest", F.coalesce("component", "first_id").alias("component"))

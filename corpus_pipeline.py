@@ -21,6 +21,9 @@ from statframe.session import read_table
 from statframe.sources.files import save_and_reload
 
 
+PASSAGE_WORDS = 51  # from so many words on, a passage that occurs elsewhere is a repeat
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject."""
     scores = toxic_scores(docs, read_table(spark, folder, "labels", ["doc_id", "toxic"]))
@@ -34,9 +37,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that occur elsewhere; those that were nothing else go."""
-    cleaned = remove_repeated_passages(docs)
+    cleaned = remove_repeated_passages(docs, words=PASSAGE_WORDS)
     length = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    cleaned = cleaned.where("n_removed = 0 or trim(text) != ''")
+    cleaned = cleaned.where(r"n_removed = 0 or text rlike r'\S'")
     return cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -10,6 +10,9 @@ copies begin, end or differ, are written out and indexed group by group with a r
 Burrows-Wheeler transform, which tells for each start whether its string occurs again.
 Groups with very many different stretches are indexed in parts; equal strings of different
 parts then meet by hash.
+
+Passages can also be judged by their number of words.  Each word is then written as a
+four-byte code, and the same search runs over the codes.
 """
 
 from __future__ import annotations
@@ -24,12 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from statframe.llm.run_length_index import repeated_starts
-from statframe.llm.shingles import byte_blocks, mix
+from statframe.llm.shingles import byte_blocks, mix, word_bounds, word_hashes
 from statframe.sources.files import save_and_reload
 
 LENGTH, ANCHOR = 400, 32
 PART_ROWS = 4000
 INDEX_BYTES = 2_000_000
+CODE = 4  # bytes that stand for a word
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -203,8 +207,31 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     return equal.union(compared.where("found").select("id", "first", "last")).union(across)
 
 
+def word_codes(docs: DataFrame) -> DataFrame:
+    """``docs`` (id, text) with a code of ``CODE`` bytes for each word in place of the text."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, data, offsets in byte_blocks(batch.column(1)):
+                hashes, bounds = word_hashes(data, offsets)
+                codes = hashes.astype("<u4").tobytes()
+                texts = [codes[CODE * a : CODE * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                ids = batch.column(0).slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(texts, pa.binary())], names=["id", "text"])
+
+    return docs.select("id", "text").mapInArrow(rows, "id long, text binary")
+
+
+def repeated_word_runs(docs: DataFrame, words: int, part_rows: int = PART_ROWS) -> DataFrame:
+    """(id, first, last): the first words of runs of ``words`` words that also occur elsewhere in ``docs`` (id, text)."""
+    spans = repeated_spans(word_codes(docs), CODE * words, part_rows=part_rows)
+    # strings that start inside a code aren't runs of whole words
+    whole = spans.select("id", F.ceil(F.col("first") / CODE).cast("int").alias("first"), F.floor(F.col("last") / CODE).cast("int").alias("last"))
+    return whole.where("first <= last")
+
+
 def remove_repeated_passages(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, part_rows: int = PART_ROWS
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, part_rows: int = PART_ROWS, words: int | None = None
 ) -> DataFrame:
     """All columns of ``docs``, ``text`` without repeated passages, and what was removed.
 
@@ -213,6 +240,9 @@ def remove_repeated_passages(
     those inside one text.  Where a cut splits a character, the text loses the character.  A
     NULL text has no bytes and stays NULL, repeated rows are copies of each other, and an empty
     table gives an empty result.  Keys are integers; rows with the same key should be equal.
+
+    With ``words`` (at least 16), runs of so many words that occur elsewhere go as well, however
+    few bytes they have; white space between words and the case of A-Z don't count there.
     """
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
     kept = [f for f in docs.schema.fields if f.name.lower() not in added]
@@ -220,16 +250,26 @@ def remove_repeated_passages(
     # rows without a key still take part, under the hash of their text
     identity = F.coalesce(docs[key].cast("long"), F.xxhash64(docs[text]))
     rows = docs.select(identity.alias("id"), docs[text].alias("text"), F.struct(*[docs[f.name] for f in kept if f.name != text_name]).alias("rest"))
-    spans = repeated_spans(rows.select("id", "text"), length, part_rows=part_rows)
-    spans = spans.distinct().groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    spans = repeated_spans(rows.select("id", "text"), length, part_rows=part_rows).withColumn("by_word", F.lit(False))
+    if words:
+        spans = spans.union(repeated_word_runs(rows.select("id", "text"), words, part_rows).withColumn("by_word", F.lit(True)))
+    spans = spans.distinct().groupBy("id").agg(F.collect_list(F.struct("first", "last", "by_word")).alias("spans"))
     spans = save_and_reload(spans, "repeated-spans")
 
+    def byte_ranges(data: bytes | None, found: list[dict]) -> list[tuple[int, int]]:
+        ranges = [(s["first"], s["last"] + length) for s in found if not s["by_word"]]
+        if len(ranges) < len(found):
+            body = np.frombuffer(data, dtype=np.uint8)
+            starts, ends = word_bounds(body, np.array([0, len(body)]))
+            ranges += [(int(starts[s["first"]]), int(ends[s["last"] + words - 1])) for s in found if s["by_word"]]
+        return sorted(ranges)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[list] = [[], [], [], [], []]
             for data, found in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("spans").to_pylist(), strict=True):
                 runs: list[list[int]] = []
-                for span in sorted((s["first"], s["last"] + length) for s in found or []):
+                for span in byte_ranges(data, found or []):
                     if runs and span[0] <= runs[-1][1]:
                         runs[-1][1] = max(runs[-1][1], span[1])
                     else:

@@ -46,6 +46,15 @@ def byte_blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int
         start = end
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word of a block, and the byte after its last."""
+    inside = np.concatenate([[False], ~blank[data], [False]])
+    first = np.zeros(len(data) + 1, dtype=bool)
+    first[offsets] = True  # a text's first byte never continues the word before it
+    starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | first[:-1]))
+    return starts, np.flatnonzero(inside[1:-1] & (~inside[2:] | first[1:])) + 1
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of a block, and the index of each text's first word (one more at the end).
 
@@ -53,16 +62,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _SPAC
     """
     if not len(data):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    inside = np.concatenate([[False], ~blank[data], [False]])
-    first = np.zeros(len(data) + 1, dtype=bool)
-    first[offsets] = True  # a text's first byte never continues the word before it
-    starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | first[:-1]))
-    ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | first[1:])) + 1
+    starts, ends = word_bounds(data, offsets, blank)
     if not len(starts):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
     lengths = ends - starts
     powers = np.cumprod(np.full(int(lengths.max()) + 1, _BASE, dtype=np.uint64))
-    letters = np.flatnonzero(inside[1:-1])
+    letters = np.flatnonzero(~blank[data])
     place = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     values = (_LOWER[data[letters]] + np.uint64(1)) * powers[place]
     hashes = mix(np.add.reduceat(values, np.cumsum(lengths) - lengths) + lengths.astype(np.uint64))

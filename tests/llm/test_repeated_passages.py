@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import cut_repeated_passages
 from statframe.llm.repeated_passages import remove_repeated_passages
 from statframe.llm.run_length_index import repeated_starts
 from tests.llm.helpers import ODD_TEXTS, corpus
@@ -42,6 +43,39 @@ def test_removes_exactly_the_repeated_bytes(spark, part_rows):
     assert all(found[i].text == t for i, t in enumerate(texts) if not want[i][1])
 
 
+def brute_words(texts, words):
+    """Texts as lists of words, without runs of ``words`` words that occur more than once."""
+    data = [(t or "").split() for t in texts]
+    seen = Counter(tuple(d[i : i + words]) for d in data for i in range(len(d) - words + 1))
+    out = []
+    for d in data:
+        gone = {i + j for i in range(len(d) - words + 1) if seen[tuple(d[i : i + words])] > 1 for j in range(words)}
+        out.append([w for i, w in enumerate(d) if i not in gone])
+    return out
+
+
+@pytest.mark.parametrize("part_rows", [4000, 2])
+def test_removes_exactly_the_repeated_runs_of_words(spark, part_rows):
+    texts = passages()[:15] + ["a b c " * 30, "short words " + "x y " * 40]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = remove_repeated_passages(docs, length=100_000, part_rows=part_rows, words=20).orderBy("doc_id").collect()
+    assert [r.text.split() for r in found] == brute_words(texts, 20)
+
+
+def test_pipeline_cuts_short_passages_of_51_words_and_long_ones_of_few(spark):
+    rng = random.Random(12)
+    # made-up passages: 51 and 50 words of under 400 bytes, and 450 bytes without a space
+    repeat, shorter = (" ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(n)) for n in (51, 50))
+    unspaced = "".join(rng.choices("ijklmnop", k=450))
+    others = [f"{text} {i}" for i, text in enumerate(corpus(32, 6, 45))]  # surroundings that occur once
+    texts = [f"{o} {p}\n" for o, p in zip(others, [repeat, shorter, unspaced] * 2, strict=True)] + [repeat + "\n"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    found = {r.doc_id: r for r in cut_repeated_passages(spark, docs, "").collect()}
+    assert sorted(found) == [0, 1, 2, 3, 4, 5]
+    for i, r in found.items():
+        assert r.text.split() == (texts[i] if i % 3 == 1 else others[i]).split() and r.n_chars == len(r.text)
+
+
 def test_rows_without_id_repeated_rows_and_empty_table(spark):
     text = corpus(9, 1, 200)[0]
     docs = spark.createDataFrame([(None, text, 1), (3, text, 2), (3, text, 2)], "doc_id long, text string, N_bytes int")

@@ -24,9 +24,18 @@ from statframe.llm.layouts import Layouts
 TRAINING_PAGES = 600
 TREES, DEPTH, RATE, BINS = 60, 4, 0.3, 24
 
+_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
+# HTML elements that end an open drawing, as browsers do when </svg> is missing
+_ENDS_DRAWING = (
+    "b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|nobr|ol|p|pre|ruby|s|small"
+    "|span|strong|strike|sub|sup|table|tt|u|ul|var|article|aside|footer|header|main|nav|section"
+)
 _TAG = re.compile(
-    r"<!--(?:.*?-->|.*)|<(script|style|noscript|template|iframe|svg|head)\b(?:.*?</\1\s*>|.*)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    r"<!--(?:.*?-->|.*)|<(script|style|noscript|template|iframe)\b(?:.*?</\1\s*>|.*)"
+    r"|<title\b(?:[^<]|<(?!/title\b|/head\b|body\b))*+(?:</title\s*>)?"
+    rf"|<svg\b(?:{_ATTRIBUTES}(?<=/)>|{_ATTRIBUTES}>"
+    rf"(?:[^<]|<(foreignObject|desc|title)\b{_ATTRIBUTES}(?<!/)>.*?</\2\s*>|<(?!/svg\b|/?(?:{_ENDS_DRAWING})[\s/>]))*+(?:</svg\s*>)?)"
+    rf"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -34,6 +43,7 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_NO_BLOCK = frozenset("html head body base link meta".split())  # what a head holds has no text, so its end needn't be known
 _CLOSES = {
     "p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"},
@@ -78,11 +88,11 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if m.start() > at:
             text(html[at : m.start()])
         at = m.end()
-        tag = (m[3] or "").lower()
-        if not tag or tag in ("html", "body"):
+        tag = (m[4] or "").lower()
+        if not tag or tag in _NO_BLOCK:
             continue
         nodes[stack[-1][1]].tags += 1
-        if m[2]:
+        if m[3]:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == tag:
                     links -= sum(t == "a" for t, _ in stack[i:])
@@ -108,7 +118,7 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         else:
             parent = stack[-1][1]
             nodes[parent].children += 1
-            nodes.append(Node(tag, m[4], parent, nodes[parent].depth + 1))
+            nodes.append(Node(tag, m[5], parent, nodes[parent].depth + 1))
             stack.append((tag, len(nodes) - 1))
     if at < len(html):
         text(html[at:])

@@ -19,6 +19,31 @@ def test_text_of_a_page_without_what_surrounds_it(spark):
     assert len(found) == len(rows)
 
 
+@pytest.mark.parametrize(
+    ("old", "new"),
+    [
+        ("</head><body>", ""),
+        ("</head><body>", "<body>"),
+        ("<article>", '<svg class="a>b" width="1"/><article>'),
+        ("<article>", "<article><svg><path d='M0'/><title>Icon</title></svg>"),
+        ("<article>", "<svg><g><path d='M0'><text>Icon</text><article>"),
+        ("<article>", "<svg/><article><svg><foreignObject><p>Icon</p></foreignObject></svg>"),
+    ],
+)
+def test_missing_ends_of_head_and_drawings_lose_no_text(old, new):
+    def texts(page):
+        return " ".join("".join(text for _, text in parse(page)[1]).split())
+
+    assert old in PAGE
+    assert texts(PAGE.replace(old, new)) == texts(PAGE)
+
+
+def test_article_after_an_open_head_and_an_empty_drawing(spark):
+    page = PAGE.replace("</head><body>", "").replace("<article>", '<svg width="1"/><article>')
+    found = extract_main_text(spark.createDataFrame([(1, page), (2, PAGE)], "page_id long, html string")).collect()
+    assert found[0].text == found[1].text != ""
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
 

@@ -1,6 +1,7 @@
 """Find benchmark items that have leaked into documents.
 
-Every window of a document that has as many words as some benchmark item gets a SimHash over
+Every window of a document that has as many words as some benchmark item, or the whole document
+if it is shorter, gets a SimHash over
 its five-word shingles, which weigh more the fewer items share them.  Fingerprints are cut
 into 16 blocks: two that differ in 15 bits or fewer agree in one block at least, so look-ups
 by block find every pair within that radius.  The weighted similarity of the full shingle
@@ -98,8 +99,9 @@ class BenchmarkIndex:
         sums: dict[int, tuple] = {}
         for n, items in self.lengths.items():
             size = min(n, WORDS)
-            shingles, wide = runs[size], n - size + 1
-            if len(shingles) < wide:
+            shingles = runs[size]
+            wide = min(n - size + 1, len(shingles))  # a text shorter than the item is a single window
+            if not wide:
                 continue
             if size not in sums:
                 weights, hit = self.weights(shingles), self.contains(shingles)
@@ -124,7 +126,7 @@ class BenchmarkIndex:
                 shared = self.weights(np.intersect1d(own, items.shingles[i], assume_unique=True)).sum()
                 union = self.weights(own).sum() + self.weights(items.shingles[i]).sum() - shared
                 if shared >= SIMILARITY * union - 1e-9:
-                    yield int(items.ids[i]), float(shared / union), int(starts[w]), n
+                    yield int(items.ids[i]), float(shared / union), int(starts[w]), wide + size - 1
 
 
 def benchmark_matches(

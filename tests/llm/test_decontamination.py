@@ -33,6 +33,16 @@ def test_finds_whole_and_slightly_changed_items_only(spark):
         assert {w for w in want if w[0] % 4} <= places
 
 
+def test_documents_shorter_than_the_item(spark):
+    item = sentence(random.Random(21), 40)
+    words = item.split()
+    texts = [words[1:], words[:-4], words[2:-2], words[:20], words[:3]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = benchmark_matches(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.first_word, r.n_words) for r in found] == [(0, 0, 39), (1, 0, 36), (2, 0, 36)]
+    assert [round(r.similarity, 6) for r in found] == [round(n / 36, 6) for n in (35, 32, 32)]
+
+
 def test_empty_sides(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     items = docs.withColumnRenamed("doc_id", "item_id")

@@ -1,20 +1,17 @@
 """Find benchmark items that have leaked into documents.
 
 Every window of a document that has as many words as some benchmark item, or the whole document
-if it is shorter, gets a SimHash over
-its five-word shingles, which weigh more the fewer items share them.  Fingerprints are cut
-into 16 blocks: two that differ in 15 bits or fewer agree in one block at least, so look-ups
-by block find every pair within that radius.  The weighted similarity of the full shingle
-sets decides.
-
-A window without a single item shingle can't be similar to any item, so only the
-surroundings of such shingles are fingerprinted.
+if it is shorter, is compared with the item by its five-word shingles, which weigh more the
+fewer items share them.
+
+What a window shares with a similar item weighs three quarters of the item at least, so it holds
+one of the item's rarest shingles if these weigh more than a quarter.  Only the surroundings of
+such shingles are compared, and no similar window is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,29 +22,19 @@ from pyspark.sql import functions as F
 from statframe.llm.shingles import PUNCTUATION, WORDS, byte_blocks, mix, shingle_runs, word_hashes
 
 SIMILARITY = 0.75
-BLOCKS = 16  # of 4 bits: finds all fingerprints within 15 bits
 ITEM_BLOCK = 20_000
 FILTER_BITS = 22
 
 
-@dataclass
-class ItemsOfLength:
-    """Benchmark items with one number of words, and the look-up of their fingerprints by block."""
-
-    ids: np.ndarray
-    shingles: list[np.ndarray]
-    fingerprints: np.ndarray
-    by_block: list[list[np.ndarray]]
-    lightest: float
-
-
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    return np.unpackbits(hashes[:, None].view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+def window_sums(values: np.ndarray, before: np.ndarray, wide: int) -> np.ndarray:
+    """For every ``wide`` neighbouring places the sum of their values, repeated shingles counted once.
 
-
-def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    octets = fingerprints[:, None].view(np.uint8)
-    return np.concatenate([octets & 15, octets >> 4], axis=1)
+    ``before`` has where each place's shingle occurred last, or a negative number.
+    """
+    place = np.arange(len(values))
+    first = np.maximum(np.maximum(before, place - wide) + 1, 0)  # the first window to which the place adds
+    steps = np.bincount(first, values, len(values) + 1) - np.bincount(place + 1, values, len(values) + 1)
+    return np.cumsum(steps)[: len(values) - wide + 1]
 
 
 class BenchmarkIndex:
@@ -55,78 +42,86 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         column = pc.utf8_lower(pa.array([text for _, text in items], pa.string()))
-        words: dict[int, list[tuple[int, np.ndarray]]] = {}
+        self.ids: list[int] = []
+        self.shingles: list[np.ndarray] = []
+        words: list[int] = []
         for start, data, offsets in byte_blocks(column):
             hashes, bounds = word_hashes(data, offsets, PUNCTUATION)
             for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
                 if b > a:
-                    words.setdefault(int(b - a), []).append((items[start + i][0], hashes[a:b]))
-        runs = {n: [np.unique(shingle_runs(h, min(n, WORDS))) for _, h in found] for n, found in words.items()}
-        every = np.concatenate([np.zeros(0, dtype=np.uint64), *[s for found in runs.values() for s in found]])
-        self.known, counts = np.unique(every, return_counts=True)
+                    self.ids.append(items[start + i][0])
+                    self.shingles.append(np.unique(shingle_runs(hashes[a:b], min(int(b - a), WORDS))))
+                    words.append(int(b - a))
+        self.words = np.array(words, dtype=np.int64)
+        self.sizes = np.minimum(self.words, WORDS)
+        self.known, counts = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *self.shingles]), return_counts=True)
         self.rare = 1 + np.log(max(1, len(items)))
         self.known_weights = self.rare - np.log(counts)
+
+        rarest = [np.zeros(0, dtype=np.uint64)]
+        for shingles in self.shingles:
+            weights = self.weights(shingles)
+            order = np.argsort(-weights, kind="stable")
+            enough = np.cumsum(weights[order]) > (1 - SIMILARITY) * weights.sum() + 1e-6
+            rarest.append(shingles[order[: int(enough.argmax()) + 1]])
+        keys, holders = np.concatenate(rarest), np.repeat(np.arange(len(self.ids)), [len(x) for x in rarest[1:]])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.holders = keys[order], holders[order]
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
-        self.filter[self.known >> np.uint64(64 - FILTER_BITS)] = True
-        self.lengths = {}
-        for n, found in words.items():
-            weights = [self.weights(s) for s in runs[n]]
-            prints = np.array([self.fingerprint((_bits(s) * w[:, None]).sum(axis=0)[None])[0] for s, w in zip(runs[n], weights, strict=True)])
-            blocks = _blocks(prints)
-            by_block = [[np.flatnonzero(blocks[:, i] == v) for v in range(16)] for i in range(BLOCKS)]
-            ids = np.array([i for i, _ in found])
-            self.lengths[n] = ItemsOfLength(ids, runs[n], prints, by_block, min(w.sum() for w in weights))
+        self.filter[self.keys >> np.uint64(64 - FILTER_BITS)] = True
 
     def weights(self, shingles: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.known, shingles), max(0, len(self.known) - 1))
         return np.where(self.known[at] == shingles, self.known_weights[at], self.rare) if len(self.known) else np.zeros(len(shingles))
 
     def contains(self, shingles: np.ndarray) -> np.ndarray:
+        """Which shingles are among the rarest of an item."""
         found = self.filter[shingles >> np.uint64(64 - FILTER_BITS)]
         at = np.flatnonzero(found)
-        found[at] = self.known[np.minimum(np.searchsorted(self.known, shingles[at]), len(self.known) - 1)] == shingles[at]
+        found[at] = self.keys[np.minimum(np.searchsorted(self.keys, shingles[at]), len(self.keys) - 1)] == shingles[at]
         return found
 
-    @staticmethod
-    def fingerprint(sums: np.ndarray) -> np.ndarray:
-        return np.packbits(sums > 0, axis=1).view(np.uint64).ravel()
+    def candidates(self, shingles: np.ndarray, size: int) -> Iterator[tuple[int, int, int, int]]:
+        """(item, shingles in a window, start, end) of each part of a text that may hold an item."""
+        hits = np.flatnonzero(self.contains(shingles))
+        first = np.searchsorted(self.keys, shingles[hits], side="left")
+        counts = np.searchsorted(self.keys, shingles[hits], side="right") - first
+        item = self.holders[np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        place = np.repeat(hits, counts)
+        order = np.lexsort((place, item))
+        order = order[self.sizes[item[order]] == size]
+        item, place = item[order], place[order]
+        wide = np.minimum(self.words[item] - size + 1, len(shingles))
+        new = np.flatnonzero((item[1:] != item[:-1]) | (place[1:] - place[:-1] >= 2 * wide[1:])) + 1
+        for a, b in zip([0, *new], [*new, len(item)], strict=True) if len(item) else ():
+            yield int(item[a]), int(wide[a]), max(0, int(place[a] - wide[a] + 1)), min(len(shingles), int(place[b - 1] + wide[a]))
 
     def search(self, runs: dict[int, np.ndarray]) -> Iterator[tuple[int, float, int, int]]:
-        """(item, similarity, first word, words) of every window of a text that matches an item.
+        """(item, similarity, first word, words) of the best window in every part of a text that matches an item.
 
         ``runs`` has the text's shingles by their number of words.
         """
-        sums: dict[int, tuple] = {}
-        for n, items in self.lengths.items():
-            size = min(n, WORDS)
-            shingles = runs[size]
-            wide = min(n - size + 1, len(shingles))  # a text shorter than the item is a single window
-            if not wide:
-                continue
-            if size not in sums:
-                weights, hit = self.weights(shingles), self.contains(shingles)
-                signed = np.cumsum(_bits(shingles) * weights[:, None], axis=0, dtype=np.float64) if hit.any() else None
-                sums[size] = (np.concatenate([[0], np.cumsum(weights * hit)]), signed)
-            known, signed = sums[size]
-            # what a window shares with an item weighs 0.75 of the item at least
-            starts = np.flatnonzero(known[wide:] - known[:-wide] >= SIMILARITY * items.lightest - 1e-6)
-            if not len(starts):
-                continue
-            total = signed[starts + wide - 1] - np.where(starts[:, None] > 0, signed[starts - 1], 0)
-            prints = self.fingerprint(total)
-            blocks = _blocks(prints)
-            near = np.zeros((len(starts), len(items.ids)), dtype=bool)
-            for i in range(BLOCKS):
-                for value in np.unique(blocks[:, i]):
-                    near[np.ix_(blocks[:, i] == value, items.by_block[i][value])] = True
-            window, item = np.nonzero(near)
-            close = np.bitwise_count(prints[window] ^ items.fingerprints[item]) < BLOCKS
-            for w, i in zip(window[close], item[close], strict=True):
-                own = np.unique(shingles[starts[w] : starts[w] + wide])
-                shared = self.weights(np.intersect1d(own, items.shingles[i], assume_unique=True)).sum()
-                union = self.weights(own).sum() + self.weights(items.shingles[i]).sum() - shared
-                if shared >= SIMILARITY * union - 1e-9:
-                    yield int(items.ids[i]), float(shared / union), int(starts[w]), wide + size - 1
+        for size, shingles in runs.items():
+            before = None
+            for item, wide, start, end in self.candidates(shingles, size):
+                if before is None:
+                    weights, before = self.weights(shingles), np.full(len(shingles), -1)
+                    order = np.argsort(shingles, kind="stable")
+                    same = shingles[order[1:]] == shingles[order[:-1]]
+                    before[order[1:][same]] = order[:-1][same]
+                wanted, part, last = self.shingles[item], shingles[start:end], before[start:end] - start
+                common = wanted[np.minimum(np.searchsorted(wanted, part), len(wanted) - 1)] == part
+                shared = window_sums(weights[start:end] * common, last, wide)
+                whole = self.weights(wanted).sum()
+                if shared.max() < SIMILARITY * whole - 1e-6:
+                    continue
+                similar = shared / (window_sums(weights[start:end], last, wide) + whole - shared)
+                best = int(similar.round(9).argmax())
+                own = np.unique(part[best : best + wide])
+                both = self.weights(np.intersect1d(own, wanted, assume_unique=True)).sum()
+                union = self.weights(own).sum() + whole - both
+                if both >= SIMILARITY * union - 1e-9:
+                    yield self.ids[item], float(both / union), start + best, wide + size - 1
 
 
 def benchmark_matches(
@@ -145,7 +140,7 @@ def benchmark_matches(
     def compare(block: list[tuple[int, str]]) -> DataFrame:
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = BenchmarkIndex(block)
-            sizes = sorted({min(n, WORDS) for n in index.lengths})
+            sizes = np.unique(index.sizes).tolist()
             for batch in batches:
                 found: list[tuple] = []
                 for start, data, offsets in byte_blocks(pc.utf8_lower(batch.column(1))):

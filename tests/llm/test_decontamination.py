@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 from statframe.llm.decontamination import benchmark_matches
 from tests.llm.helpers import ODD_TEXTS, corpus, sentence
@@ -43,6 +45,42 @@ def test_documents_shorter_than_the_item(spark):
     assert [round(r.similarity, 6) for r in found] == [round(n / 36, 6) for n in (35, 32, 32)]
 
 
+def test_edited_items_equal_brute_force(spark):
+    def shingles(words):
+        return {tuple(words[i : i + 5]) for i in range(max(0, len(words) - 4))}
+
+    rng = random.Random(22)
+    items = [sentence(rng, rng.choice([25, 40, 80])).split() for _ in range(60)]
+    for item in items[1::3]:
+        item[:12] = items[0][:12]  # a beginning that many items share
+    texts = []
+    for i in range(600):
+        part = [*items[i % 60]]
+        for _ in range(rng.randint(1, 3)):
+            part[rng.randrange(len(part))] = "edited"
+        texts.append([*sentence(rng, rng.randint(0, 30)).split(), *part, *sentence(rng, rng.randint(0, 30)).split()])
+
+    sets = [shingles(item) for item in items]
+    counts = Counter(s for x in sets for s in x)
+
+    def weight(found):
+        return sum(1 + math.log(len(items)) - math.log(counts.get(s, 1)) for s in found)
+
+    want = {}
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            if not sets[j] & shingles(text):
+                continue
+            windows = [shingles(text[a : a + len(item)]) for a in range(max(1, len(text) - len(item) + 1))]
+            best = max(weight(w & sets[j]) / weight(w | sets[j]) for w in windows)
+            if best >= 0.75 - 1e-9:
+                want[i, j] = round(best, 6)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert len(want) > 200
+    assert {(r.doc_id, r.item_id): round(r.similarity, 6) for r in benchmark_matches(docs, benchmark).collect()} == want
+
+
 def test_empty_sides(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     items = docs.withColumnRenamed("doc_id", "item_id")

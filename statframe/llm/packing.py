@@ -2,17 +2,22 @@
 
 Pieces of equal length are interchangeable, so the search works on the number of pieces of
 each length: at most ``capacity`` numbers, however many documents there are.  It fills the
-sequence that holds the largest remaining piece, prefers undominated fillings (fewer, larger
-pieces that leave no gap), and repeats a filling as often as the counts allow.  Branch and
-bound keeps the best packing so far and drops branches whose waste can't beat it; best-fit
-packing gives the first one.  Spark then deals the pieces out to the places found.
+sequence that holds the largest remaining piece and branches over all undominated fillings,
+also those that leave a gap.  A filling is repeated as often as the counts allow first, then
+less often.  Branch and bound keeps the best packing so far and drops branches whose waste
+can't beat it; best-fit packing gives the first one.  Branches that depart least from the
+preferred fillings come first, and of these the ones that may save most.  Spark then deals the pieces out to the places found.
 """
 
 from __future__ import annotations
 
+import hashlib
+import heapq
 import json
+import math
 import os
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -85,8 +90,8 @@ def tokenize_pieces(
     return docs.select(docs[key], docs[text]).mapInArrow(pieces, schema)
 
 
-def best_fillings(counts: np.ndarray, room: int, most: int = 3) -> list[Filling]:
-    """Up to ``most`` undominated ways to fill ``room`` with the pieces left, the best first.
+def preferred_fillings(counts: np.ndarray, room: int, most: int = 3) -> list[Filling]:
+    """Up to ``most`` promising ways to fill ``room`` with the pieces left, the best first.
 
     A single piece that fits exactly dominates every other filling.  Otherwise exact pairs and
     triples are tried, and where none exists the largest piece that fits is taken and the rest
@@ -126,7 +131,7 @@ def best_fillings(counts: np.ndarray, room: int, most: int = 3) -> list[Filling]
     copies = max(1, min(int(counts[largest]), room // largest - 2))
     left = counts.copy()
     left[largest] -= copies
-    rest = best_fillings(left, room - copies * largest, 1)[0]
+    rest = preferred_fillings(left, room - copies * largest, 1)[0]
     merged = dict(rest)
     merged[largest] = merged.get(largest, 0) + copies
     return [tuple(sorted(merged.items(), reverse=True))]
@@ -136,6 +141,66 @@ def _filling(pieces: tuple[int, ...]) -> Filling:
     return tuple((int(x), pieces.count(x)) for x in sorted(set(pieces), reverse=True))
 
 
+def undominated(counts: np.ndarray, filling: Filling, gap: int) -> bool:
+    """Whether no piece left over could take the place of smaller ones, or of several that are as long together."""
+    one, several = 0, 0  # bit n: one piece, or several together, have length n
+    for size, copies in filling:
+        for _ in range(copies):
+            several |= (one | several) << size
+            one |= 1 << size
+    placed = dict(filling)
+    for size in np.flatnonzero(counts).tolist():
+        if counts[size] > placed.get(size, 0):
+            # pieces of size - gap to size leave enough room for this one; none at all if it fits the gap
+            shorter = ((1 << size) - 1) & ~((1 << max(0, size - gap)) - 1)
+            if size <= gap or one & shorter or several & (shorter | 1 << size):
+                return False
+    return True
+
+
+def fillings(counts: np.ndarray, room: int, largest_first: bool) -> Iterator[Filling | None]:
+    """All undominated ways to fill ``room``, preferred ones first, then by the gap they leave.
+
+    Preferred ones that leave a gap come first only with ``largest_first``.
+    None stands for a dominated filling, so that the caller can count the effort.
+    """
+    first = preferred_fillings(counts, room)
+    if not largest_first:
+        first = [f for f in first if sum(size * copies for size, copies in f) == room]
+    yield from first
+    if room == 0 or counts[room]:
+        return  # nothing is better than an exact piece
+    sizes = np.flatnonzero(counts[: room + 1])[::-1].tolist()
+    within = (2 << room) - 1
+    sums = [1]  # bit n of the i-th last: the i smallest sizes can fill exactly n
+    for size in reversed(sizes):
+        reached, copies, step = sums[-1], min(int(counts[size]), room // size), 1
+        while copies:
+            step = min(step, copies)
+            reached |= reached << size * step & within
+            copies, step = copies - step, 2 * step
+        sums.append(reached)
+    sums.reverse()
+
+    def exact(i: int, room: int) -> Iterator[Filling]:
+        if room == 0:
+            yield ()
+            return
+        while i < len(sizes) and sums[i] >> room & 1:
+            size = sizes[i]
+            i += 1
+            for copies in range(min(int(counts[size]), room // size), 0, -1):
+                if sums[i] >> room - size * copies & 1:
+                    for rest in exact(i, room - size * copies):
+                        yield ((size, copies), *rest)
+
+    for gap in range(room + 1):
+        if sums[0] >> room - gap & 1:
+            for filling in exact(0, room - gap):
+                if filling not in first:
+                    yield filling if undominated(counts, filling, gap) else None
+
+
 def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, Filling]]:
     """Greedy packing: each sequence takes the largest pieces that still fit; (times, filling) per kind."""
     counts, out = counts.copy(), []
@@ -162,34 +227,77 @@ def complete_bins(counts: np.ndarray, capacity: int = CAPACITY, nodes: int = NOD
     """Pack ``counts[length]`` pieces of each length into as few sequences as the search finds.
 
     Returns (times, filling) pairs.  The search ends when it reaches the lower bound (all
-    tokens divided by the capacity) or after ``nodes`` steps with the best packing so far; every
-    piece is placed either way.
+    tokens divided by the capacity) or after twice ``nodes`` steps with the best packing so far;
+    every piece is placed either way.
     """
     total = int(counts @ np.arange(len(counts)))
     best = best_fit(counts, capacity)
     fewest, least = sum(times for times, _ in best), -(-total // capacity)
-    open_nodes: list[tuple] = [(counts, 0, 0, None)]  # pieces left, sequences, waste, steps so far
-    while open_nodes and nodes and fewest > least:
-        left, used, waste, steps = open_nodes.pop()
-        nodes -= 1
-        if not left.any():
-            if used < fewest:
+
+    def branches(largest_first: bool, left: np.ndarray, used: int, waste: int, steps: tuple | None) -> Iterator[tuple | None]:
+        """What can follow a state (pieces left, sequences, waste, steps so far); None counts as effort."""
+        largest = int(np.flatnonzero(left)[-1])
+        rest = left.copy()
+        rest[largest] -= 1
+
+        def repeated(filling: Filling, times: int) -> tuple:
+            after, gap = left.copy(), capacity
+            for size, copies in filling:
+                after[size] -= times * copies
+                gap -= size * copies
+            return after, used + times, waste + times * gap, (steps, (times, filling))
+
+        # halves reach every number of times, as a filling may follow itself
+        fewer: deque[tuple[Filling, int]] = deque()
+        for filling in fillings(rest, capacity - largest, largest_first):
+            if filling is None:
+                yield None
+            else:
+                merged = dict(filling)
+                merged[largest] = merged.get(largest, 0) + 1
+                filling = tuple(sorted(merged.items(), reverse=True))
+                times = min(int(left[size]) // copies for size, copies in filling)
+                yield repeated(filling, times)
+                fewer.append((filling, times // 2))
+            if len(fewer) > 1:
+                filling, times = fewer.popleft()
+                if times:
+                    yield repeated(filling, times)
+                    fewer.append((filling, times // 2))
+        while fewer:
+            filling, times = fewer.popleft()
+            if times:
+                yield repeated(filling, times)
+                fewer.append((filling, times // 2))
+
+    for largest_first in (True, False):  # the one suits varied lengths, the other many copies of a few
+        # (departures from the preferred branches, -waste that another branch could save, -number, waste, branches)
+        waiting = [(0, -math.inf, 0, 0, branches(largest_first, counts, 0, 0, None))] if total else []
+        seen: dict[bytes, int] = {}
+        number = 0
+        while waiting and number < nodes and fewest > least:
+            number += 1
+            departures, saving, _, before, following = heapq.heappop(waiting)
+            state = next(following, ())
+            if state == ():
+                continue
+            if state is None:
+                heapq.heappush(waiting, (departures + 1, saving, -number, before, following))
+                continue
+            left, used, waste, steps = state
+            heapq.heappush(waiting, (departures + 1, before - waste, -number, before, following))
+            if -(-(total + waste) // capacity) >= fewest:
+                continue
+            if not left.any():
                 fewest, best = used, []
                 while steps:
                     steps, step = steps
                     best.append(step)
-            continue
-        largest = int(np.flatnonzero(left)[-1])
-        rest = left.copy()
-        rest[largest] -= 1
-        for filling in reversed(best_fillings(rest, capacity - largest)):
-            merged = dict(filling)
-            merged[largest] = merged.get(largest, 0) + 1
-            after = left.copy()
-            times, filling = _take(after, tuple(sorted(merged.items(), reverse=True)))
-            lost = waste + times * (capacity - sum(size * copies for size, copies in filling))
-            if -(-(total + lost) // capacity) < fewest:
-                open_nodes.append((after, used + times, lost, (steps, (times, filling))))
+                continue
+            key = hashlib.blake2b(left.tobytes(), digest_size=16).digest()
+            if seen.get(key, used + 1) > used:
+                seen[key] = used
+                heapq.heappush(waiting, (departures, -math.inf, -number, waste, branches(largest_first, *state)))
     return best
 
 

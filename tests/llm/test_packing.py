@@ -67,3 +67,28 @@ def test_search_reaches_known_optima():
                 placed[size] += times * n
         assert (placed == counts).all()
         assert sum(times for times, _ in packing) <= 31
+
+
+@pytest.mark.parametrize("copies", [1, 1_000_000])
+def test_fillings_with_a_gap_can_be_the_best(copies):
+    counts = np.zeros(1025, dtype=np.int64)
+    counts[400], counts[300] = 2 * copies, 4 * copies
+    packing = complete_bins(counts, 1024)
+    assert sum(times for times, _ in packing) == 2 * copies
+
+
+def test_small_cases_equal_trying_everything():
+    def fewest(pieces, rooms):
+        """Place the first piece in every open sequence it fits, and in a new one."""
+        if not pieces:
+            return len(rooms)
+        size, rest = pieces[0], pieces[1:]
+        found = [fewest(rest, (*rooms, 20 - size))]
+        found += [fewest(rest, (*rooms[:i], room - size, *rooms[i + 1 :])) for i, room in enumerate(rooms) if room >= size]
+        return min(found)
+
+    rng = random.Random(5)
+    for _ in range(60):
+        pieces = sorted(rng.choices(range(4, 13), k=7), reverse=True)
+        packing = complete_bins(np.bincount(pieces, minlength=21), 20)
+        assert sum(times for times, _ in packing) == fewest(pieces, ())

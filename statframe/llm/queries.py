@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from statframe.llm.arrow import id_remainder
 from statframe.llm.decontamination import benchmark_matches
+from statframe.llm.exact_duplicates import exact_duplicates
 from statframe.llm.language_id import fit_profiles, identify_language
 from statframe.llm.main_text import extract_main_text
 from statframe.llm.near_duplicates import near_duplicates
@@ -61,6 +62,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]))
 
 
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are equal but for white space, and the one of each that stays."""
+    return exact_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur elsewhere, too."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents", ["doc_id", "text"]))

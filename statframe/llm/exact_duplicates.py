@@ -63,8 +63,8 @@ def merge_runs(entries: DataFrame) -> DataFrame:
                 new[1:] = np.any([pc.not_equal(a, b).to_numpy() for a, b in pairs], axis=0)
             starts = np.flatnonzero(new)
             copies = pa.array(np.add.reduceat(table.column("copies").to_numpy(), starts))
-            merged = table.take(pa.array(starts)).set_column(ENTRY.index("copies"), "copies", copies)
-            merged = merged.combine_chunks().to_batches()[0]
+            columns = [c.combine_chunks() for c in table.take(pa.array(starts)).columns[:-1]]
+            merged = pa.RecordBatch.from_arrays([*columns, copies], schema=batch.schema)
             yield merged.slice(0, merged.num_rows - 1)
             held = [merged.slice(merged.num_rows - 1)]
         yield from held

@@ -42,6 +42,16 @@ def test_same_groups_as_a_dictionary(spark, runs):
     assert sorted(map(tuple, found.collect()), key=str) == brute(rows)
 
 
+def test_copies_that_span_batches(spark):
+    rows = with_copies(5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        found = exact_duplicates(spark.createDataFrame(rows, SCHEMA).coalesce(1), runs=2).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(map(tuple, found), key=str) == brute(rows)
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(1, "a b"), (1, "a b"), (None, "ab"), (None, "c"), (None, "c"), (2, "d"), (3, "d ")]
     found = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).drop("text_sha256")

@@ -28,12 +28,12 @@ CHUNK = 1000  # turns or conversations whose order is settled in one group
 NODE = ["depth", "a", "b"]
 
 
-def running(df: DataFrame, value: str, total: str, name: str) -> DataFrame:
-    """Add ``total`` of ``value`` over the earlier chunks of the same conversation as ``name``."""
-    parts = df.groupBy("conv", "chunk").agg(F.expr(f"{total}({value})").alias("part"))
-    before = Window.partitionBy("conv").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("conv", "chunk", F.coalesce(F.expr(f"{total}(part)").over(before), F.lit(0)).alias(name))
-    return df.join(parts, ["conv", "chunk"])
+def with_earlier_chunks(df: DataFrame, total: str, values: dict[str, str]) -> DataFrame:
+    """Add, under each new name, the ``total`` of a column over the earlier chunks of the same conversation."""
+    parts = df.groupBy("conv", "chunk").agg(*[F.expr(f"{total}({value})").alias(name) for name, value in values.items()])
+    earlier = Window.partitionBy("conv").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.coalesce(F.expr(f"{total}({name})").over(earlier), F.lit(0)).alias(name) for name in values]
+    return df.join(parts.select("conv", "chunk", *before), ["conv", "chunk"])
 
 
 def number_turns(turns: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def number_turns(turns: DataFrame) -> DataFrame:
     role, text = (F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))
     rows = turns.where("conv is not null").select("conv", chunk.alias("chunk"), "turn", role, text, F.lit(1).alias("row"))
     order = Window.partitionBy("conv", "chunk").orderBy(F.asc_nulls_first("turn"), "role", "text")
-    rows = running(rows, "row", "sum", "before").withColumn("depth", F.row_number().over(order) + F.col("before"))
+    rows = with_earlier_chunks(rows, "sum", {"before": "row"}).withColumn("depth", F.row_number().over(order) + F.col("before"))
     return rows.select("conv", "chunk", F.col("depth").cast("long").alias("depth"), "role", "text")
 
 
@@ -58,10 +58,9 @@ def prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """
     hashes = [F.xxhash64(F.lit(salt), "depth", "role", "text").alias(name) for salt, name in ((1, "own_a"), (2, "own_b"))]
     rows = number_turns(turns).select("conv", "chunk", "depth", F.char_length("text").cast("long").alias("size"), *hashes)
+    rows = with_earlier_chunks(save_and_reload(rows, "numbered-turns"), "bit_xor", {"a": "own_a", "b": "own_b"})
     so_far = Window.partitionBy("conv", "chunk").orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for name in ("a", "b"):
-        rows = running(rows, f"own_{name}", "bit_xor", "before")
-        rows = rows.withColumn(name, F.bit_xor(f"own_{name}").over(so_far).bitwiseXOR(F.col("before"))).drop("before")
+    rows = rows.withColumns({name: F.bit_xor(f"own_{name}").over(so_far).bitwiseXOR(F.col(name)) for name in ("a", "b")})
     above = [F.col(name).bitwiseXOR(F.col(f"own_{name}")).alias(f"up_{name}") for name in ("a", "b")]
     nothing = F.lit(0).cast("long")
     everyone = turns.select("conv").union(conversations.select("conv")).where("conv is not null").distinct()

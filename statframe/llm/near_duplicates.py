@@ -31,7 +31,7 @@ SIMILARITY = 75  # percent
 REGISTERS, BAND = 128, 4
 MANTISSA_BITS = 10
 MARGIN = 0.2  # below the threshold an estimate may be: over five standard deviations
-BLOCK_ROWS = 4000
+BLOCK_SHINGLES = 500_000  # of the texts that one task compares with as many others
 
 
 def registers(hashes: np.ndarray, functions: np.ndarray) -> np.ndarray:
@@ -144,7 +144,7 @@ def own_shingles(texts: DataFrame) -> DataFrame:
 
 
 def open_clusters(buckets: DataFrame, labels: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """(id, component, cluster, minor) of texts that can still be linked to another component.
+    """(id, n, component, cluster, minor) of texts that can still be linked to another component.
 
     A cluster holds the texts that shared bands connect; ``minor`` marks those outside its
     largest component.  Texts with too many shingles of their own are left out.
@@ -166,14 +166,15 @@ def open_clusters(buckets: DataFrame, labels: DataFrame, nodes: DataFrame, texts
     largest = counts.groupBy("cluster").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("parts")
     )
-    found = members.join(largest.where("parts > 1"), "cluster")
-    return found.select("id", "component", "cluster", (F.col("component") != F.col("largest")).alias("minor"))
+    found = members.join(largest.where("parts > 1"), "cluster").join(nodes.select("id", "n"), "id")
+    return found.select("id", "n", "component", "cluster", (F.col("component") != F.col("largest")).alias("minor"))
 
 
-def compare_clusters(members: DataFrame, texts: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def compare_clusters(members: DataFrame, texts: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Links (a, b) between components: each minor text against all of its cluster, on full sets.
 
-    Large clusters are cut into blocks, and each pair of blocks is one task's work.
+    Large clusters are cut into blocks of about ``block_shingles``, and each pair of blocks is one
+    group's work, so long texts don't add up to more memory than short ones.
     """
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -197,7 +198,7 @@ def compare_clusters(members: DataFrame, texts: DataFrame, block_rows: int = BLO
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     blocks = members.groupBy("cluster").agg(
-        F.ceil(F.count("*") / block_rows).alias("blocks"), F.ceil(F.count(F.when(F.col("minor"), 1)) / block_rows).alias("minors")
+        F.ceil(F.sum("n") / block_shingles).alias("blocks"), F.ceil(F.sum(F.when(F.col("minor"), F.col("n"))) / block_shingles).alias("minors")
     )
     rows = members.join(blocks, "cluster").join(texts, "id")
     part, every = F.xxhash64("id"), lambda n: F.explode(F.sequence(F.lit(1), n))

@@ -28,11 +28,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from statframe.llm.run_length_index import repeated_starts
 from statframe.llm.shingles import byte_blocks, mix, word_bounds, word_hashes
+from statframe.llm.skew import join_hot_keys
+from statframe.session import cut_lineage
 from statframe.sources.files import save_and_reload
 
 LENGTH, ANCHOR = 400, 32
-PART_ROWS = 4000
-INDEX_BYTES = 2_000_000
+INDEX_BYTES = 500_000  # indexed together; it takes about 120 times as much memory
 CODE = 4  # bytes that stand for a word
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -183,27 +184,33 @@ def index_groups(stretches: DataFrame, length: int) -> DataFrame:
     return together.mapInArrow(rows, "id long, first int, last int, found boolean, string long")
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, part_rows: int = PART_ROWS) -> DataFrame:
-    """(id, first, last): runs of starts whose ``length``-byte strings also start elsewhere in ``docs`` (id, text)."""
+def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, part_rows: int | None = None) -> DataFrame:
+    """(id, first, last): runs of starts whose ``length``-byte strings also start elsewhere in ``docs`` (id, text).
+
+    Groups of more than ``part_rows`` different stretches, by default as many as an index may hold
+    at their greatest length, are indexed in parts.
+    """
+    part_rows = part_rows or INDEX_BYTES // (2 * length)
     found = save_and_reload(find_stretches(docs, length, anchor), "text-stretches")
-    groups = found.groupBy("common").agg(F.count("*").alias("rows")).where("rows > 1").drop("rows")
-    shared = save_and_reload(found.join(groups, "common"), "shared-stretches")
+    groups = cut_lineage(found.groupBy("common").agg(F.count("*").alias("rows")).where("rows > 1"))
+    shared = save_and_reload(join_hot_keys(found, groups, ["common"], "rows").drop("rows"), "shared-stretches")
 
     kinds = shared.groupBy("common", "whole").agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "first", "last")).alias("one")
     )
     kinds = save_and_reload(kinds, "stretch-kinds")
-    equal = shared.join(kinds.where("copies > 1").select("common", "whole"), ["common", "whole"]).select("id", "first", "last")
+    copied = kinds.where("copies > 1").select("common", "whole", "copies")
+    equal = join_hot_keys(shared, copied, ["common", "whole"], "copies").select("id", "first", "last")
 
-    several = kinds.groupBy("common").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    several = cut_lineage(kinds.groupBy("common").agg(F.count("*").alias("kinds")).where("kinds > 1"))
     parts = F.ceil(F.col("kinds") / part_rows)
     part = F.when(parts > 1, F.pmod(F.xxhash64("whole"), parts)).otherwise(-1).cast("int")
-    wanted = kinds.join(several, "common").select("common", "whole", "one.*", part.alias("part"))
+    wanted = join_hot_keys(kinds, several, ["common"], "kinds").select("common", "whole", "one.*", part.alias("part"))
     compared = save_and_reload(index_groups(cut_out(docs, wanted, length), length), "indexed-starts")
 
     parted = compared.where("string is not null")
-    again = parted.groupBy("string").agg(F.count("*").alias("starts")).where("starts > 1").select("string")
-    across = parted.where("not found").join(again, "string").select("id", "first", "last")
+    again = cut_lineage(parted.groupBy("string").agg(F.count("*").alias("starts")).where("starts > 1"))
+    across = join_hot_keys(parted.where("not found"), again, ["string"], "starts").select("id", "first", "last")
     return equal.union(compared.where("found").select("id", "first", "last")).union(across)
 
 
@@ -222,7 +229,7 @@ def word_codes(docs: DataFrame) -> DataFrame:
     return docs.select("id", "text").mapInArrow(rows, "id long, text binary")
 
 
-def repeated_word_runs(docs: DataFrame, words: int, part_rows: int = PART_ROWS) -> DataFrame:
+def repeated_word_runs(docs: DataFrame, words: int, part_rows: int | None = None) -> DataFrame:
     """(id, first, last): the first words of runs of ``words`` words that also occur elsewhere in ``docs`` (id, text)."""
     spans = repeated_spans(word_codes(docs), CODE * words, part_rows=part_rows)
     # strings that start inside a code aren't runs of whole words
@@ -231,7 +238,7 @@ def repeated_word_runs(docs: DataFrame, words: int, part_rows: int = PART_ROWS)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, part_rows: int = PART_ROWS, words: int | None = None
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, part_rows: int | None = None, words: int | None = None
 ) -> DataFrame:
     """All columns of ``docs``, ``text`` without repeated passages, and what was removed.
 

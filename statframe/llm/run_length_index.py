@@ -21,13 +21,14 @@ def suffix_ranks(symbols: np.ndarray, depth: int) -> list[tuple[int, np.ndarray]
     while True:
         order = np.argsort(keys)
         ordered = keys[order]
-        rank = np.empty(n, dtype=np.int64)
+        rank = np.empty(n, dtype=np.int32)
         rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
         levels.append((length, rank))
         if length >= depth or rank[order[-1]] == n - 1:
             return levels
         later = np.zeros(n, dtype=np.int64)
-        later[: max(0, n - length)] = rank[length:] + 1
+        later[: max(0, n - length)] = rank[length:]
+        later[: max(0, n - length)] += 1
         keys, length = rank * np.int64(n + 1) + later, 2 * length
 
 

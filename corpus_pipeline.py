@@ -22,6 +22,7 @@ from statframe.sources.files import save_and_reload
 
 
 PASSAGE_WORDS = 51  # from so many words on, a passage that occurs elsewhere is a repeat
+HASHED = 1 << 62  # keys from here on are hashes of rows whose doc_id doesn't tell them apart
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,13 +32,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Of rows that are repeated in id and text one stays, too.
+    """
+    rows = with_keys(docs)
+    rejected = near_duplicates(rows, "key").where("not kept").select("key").distinct()
+    kept = rows.join(rejected, "key", "left_anti")
+    repeated = kept.where(F.col("key") >= HASHED).dropDuplicates(["key"])
+    return kept.where(F.col("key") < HASHED).unionByName(repeated).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that occur elsewhere; those that were nothing else go."""
-    cleaned = remove_repeated_passages(docs, words=PASSAGE_WORDS)
+    cleaned = remove_repeated_passages(with_keys(docs), "key", words=PASSAGE_WORDS)
     length = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     cleaned = cleaned.where(r"n_removed = 0 or text rlike r'\S'")
     return cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
@@ -53,6 +61,16 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``key``: doc_id where one row has it, else a hash of id and text, which only copies share."""
+    hashed = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(HASHED - 1)).bitwiseOR(F.lit(HASHED))
+    shared = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 and doc_id is not null")
+    if shared.isEmpty():
+        return docs.withColumn("key", F.coalesce("doc_id", hashed))
+    rows = docs.join(shared, "doc_id", "left")
+    return rows.select(*docs.columns, F.when(F.col("rows").isNull(), F.coalesce("doc_id", hashed)).otherwise(hashed).alias("key"))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Rows whose doc_id isn't among the rejected ones; rows without an id stay."""
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import RFormula, RFormulaModel
+from pyspark.ml.feature import RFormula, RFormulaModel, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -165,6 +166,27 @@ def logistic_scores(fit: FitResult, df: DataFrame, keep: Sequence[str] = (), thr
     )
 
 
+def save_model(fit: FitResult, path: str, prepare: str = "SELECT * FROM __THIS__") -> str:
+    """Store a fitted model with its levels; returns ``path``.
+
+    ``prepare`` is SQL over ``__THIS__`` that derives the model's inputs from raw columns, such as
+    a scaled value with the scale learnt in training.  It is stored with the model, so that scoring needs nothing else.
+    """
+    PipelineModel([SQLTransformer(statement=prepare), *fit.model]).write().save(path)
+    return path
+
+
+def stored_model_scores(path: str, df: DataFrame, key: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    """``df`` with the probability of class 1 and the prediction of the model stored in ``path``.
+
+    Rows that the model can't score, for a NULL input or a level it hasn't seen, stay with NULLs.
+    ``key`` names columns that tell the rows of ``df`` apart.
+    """
+    scored = PipelineModel.load(path).transform(df).select(*key, "probability")
+    prediction = (F.col("probability") > F.lit(threshold)).cast("int")
+    return df.join(scored, list(key), "left").withColumn("prediction", prediction)
+
+
 def mlp_fit(df: DataFrame, label: str, terms: Sequence[str], hidden: Sequence[int] = (64, 64), seed: int = 42, max_iter: int = 100) -> FitResult:
     """Feed-forward classifier; the input width is read from the encoded features."""
     design = fit_design(df, label, terms)

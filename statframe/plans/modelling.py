@@ -29,11 +29,15 @@ from statframe.operators.models import (
     logistic_scores,
     mlp_fit,
     mlp_scores,
+    save_model,
+    stored_model_scores,
 )
 from statframe.operators.ranking import auc_score, roc_curve, threshold_metrics
 from statframe.operators.scaling import apply_scaler, fit_scaler
+from statframe.plans.ingest import export_files
 from statframe.plans.profiles import (
     FOLDS,
+    clean,
     clean_profiles,
     essay_length_column,
     training_rows,
@@ -41,6 +45,8 @@ from statframe.plans.profiles import (
     with_scaled_age,
     with_split,
 )
+from statframe.session import work_dir
+from statframe.sources.export_csv import parse_export_files
 from statframe.sources.files import save_and_reload
 
 LABEL = "not_working"
@@ -233,3 +239,36 @@ def test_set_evaluation(spark: SparkSession, folder: str) -> DataFrame:
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_scored")],
         *["accuracy", "precision", "recall", "f1", "auc"],
     )
+
+
+def save_not_working_model(spark: SparkSession, folder: str, path: str) -> str:
+    """Fit the not-working model to all training rows and store it with its levels and age scale; returns ``path``."""
+    train = training_rows(spark, folder).select(
+        "profile_id", LABEL, "age", "sex", "drinks", "drugs", essay_length_column().alias("essay_length")
+    )
+    train = save_and_reload(train, "training_input")
+    scale = fit_scaler(train, "age").first()
+    mean, sd = (f"{value!r}D" if value is not None else "CAST(NULL AS DOUBLE)" for value in scale)
+    scaled = f"SELECT *, try_divide(age - {mean}, {sd}) AS scaled_age FROM __THIS__"
+    rows = train.selectExpr("*", f"try_divide(age - {mean}, {sd}) AS scaled_age")
+    fit = logistic_fit(_complete(rows, MODEL_TERMS), LABEL, MODEL_TERMS)
+    return save_model(fit, path, scaled)
+
+
+def score_members(members: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """``key``, probability and prediction for each raw profile row, from the model stored in ``path`` alone."""
+    inputs = clean(members).select(*key, LABEL, "age", "sex", "drinks", "drugs", essay_length_column().alias("essay_length"))
+    # read for the scores and again for the rows that have none
+    inputs = save_and_reload(inputs, "member_input")
+    return stored_model_scores(path, inputs, key).select(*key, "probability", "prediction")
+
+
+def new_member_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """(profile_id, probability, prediction) of not working for every exported record.
+
+    The model is fitted to the training profiles, stored, and read back for scoring.
+    """
+    path = save_not_working_model(spark, folder, f"{work_dir(spark, 'not_working')}/model")
+    records = parse_export_files(export_files(spark, folder)).where("reason is null")
+    scores = score_members(records, path, ["file_name", "record_no", "profile_id"])
+    return scores.select("profile_id", "probability", "prediction")

@@ -18,7 +18,7 @@ four-byte code, and the same search runs over the codes.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,8 @@ from statframe.session import cut_lineage
 from statframe.sources.files import save_and_reload
 
 LENGTH, ANCHOR = 400, 32
-INDEX_BYTES = 500_000  # indexed together; it takes about 120 times as much memory
+INDEX_BYTES = 500_000  # of small groups are indexed together; an index takes about 110 times as much memory
+PART_BYTES = 2_000_000  # of a group's different stretches go into one index at most
 CODE = 4  # bytes that stand for a word
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -41,6 +42,13 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+Encoder = Callable[[pa.Array], pa.Array]  # turns texts into the bytes that are compared
+
+
+def as_written(texts: pa.Array) -> pa.Array:
+    return texts
+
+
 class RangeHash:
     """Hashes of any ranges of a block of bytes from running sums."""
 
@@ -96,12 +104,12 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int) -
     return text[first], first, last, common, ranges(first, last + length)
 
 
-def find_stretches(docs: DataFrame, length: int, anchor: int) -> DataFrame:
+def find_stretches(docs: DataFrame, length: int, anchor: int, encode: Encoder) -> DataFrame:
     """(id, first, last, common, whole) for each stretch of each text; places are bytes of the text."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, data, offsets in byte_blocks(batch.column(1), 1_000_000):
+            for start, data, offsets in byte_blocks(encode(batch.column(1)), 1_000_000):
                 text, first, last, common, whole = stretches(data, offsets, length, anchor)
                 columns = [batch.column(0).take(pa.array(text + start))]
                 columns += [pa.array((x - offsets[text]).astype(np.int32)) for x in (first, last)]
@@ -111,13 +119,13 @@ def find_stretches(docs: DataFrame, length: int, anchor: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(rows, "id long, first int, last int, common long, whole long")
 
 
-def cut_out(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+def cut_out(docs: DataFrame, wanted: DataFrame, length: int, encode: Encoder) -> DataFrame:
     """Bytes of the wanted stretches, read from their texts."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[list] = [[], [], [], [], [], []]
-            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            texts = encode(batch.column("text")).cast(pa.binary()).to_pylist()
             for i, text, parts in zip(batch.column("id").to_pylist(), texts, batch.column("parts").to_pylist(), strict=True):
                 for part in parts:
                     values = (i, part["first"], part["common"], part["whole"], part["part"], text[part["first"] : part["last"] + length])
@@ -136,8 +144,8 @@ def cut_out(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 def index_groups(stretches: DataFrame, length: int) -> DataFrame:
     """Index the stretches of each group together: one row per run of starts.
 
-    Returns (id, first, last, found): whether the run's strings occur again in the same part.  In
-    groups of several parts, runs are single starts with the ``string`` hash, for the next step.
+    Returns (id, first, last, found): runs whose strings occur again in the same part.  Groups of
+    several parts add a row for each different string, with its hash in ``string``, for the next step.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,38 +168,36 @@ def index_groups(stretches: DataFrame, length: int) -> DataFrame:
     def indexed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(batches)
         strings = table.column("bytes").to_pylist()
-        found, _ = repeated_starts(strings, length)
+        found, group = repeated_starts(strings, length)
         counts = np.fromiter((len(s) - length + 1 for s in strings), dtype=np.int64, count=len(strings))
         row = np.repeat(np.arange(len(strings)), counts)
         place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        parted = table.column("part").to_numpy()[row] >= 0
-        new = np.concatenate([[True], (row[1:] != row[:-1]) | (found[1:] != found[:-1])]) | parted
+        new = np.concatenate([[True], (row[1:] != row[:-1]) | (found[1:] != found[:-1])])
         begin = np.flatnonzero(new)
         end = np.concatenate([begin[1:], [len(row)]]) - 1
-        keep = found[begin] | parted[begin]
-        begin, end = begin[keep], end[keep]
+        begin, end = begin[found[begin]], end[found[begin]]
+        # for the other parts: every string of this one once
+        once = np.zeros(len(row), dtype=bool)
+        once[np.unique(group, return_index=True)[1]] = True
+        single = np.flatnonzero(once & (table.column("part").to_numpy()[row] >= 0))
+        digests = [hashlib.blake2b(strings[r][p : p + length], digest_size=8).digest() for r, p in zip(row[single], place[single], strict=True)]
+        digests = pa.array([None] * len(begin) + [int.from_bytes(d, "little", signed=True) for d in digests], pa.int64())
+        begin, end = np.concatenate([begin, single]), np.concatenate([end, single])
         first = table.column("first").to_numpy()[row[begin]]
-        digests = [
-            int.from_bytes(hashlib.blake2b(strings[r][p : p + length], digest_size=8).digest(), "little", signed=True) if s else None
-            for r, p, s in zip(row[begin], place[begin], parted[begin], strict=True)
-        ]
         columns = [table.column("id").combine_chunks().take(pa.array(row[begin]))]
         columns += [pa.array((first + place[x]).astype(np.int32)) for x in (begin, end)]
-        columns += [pa.array(found[begin]), pa.array(digests, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, names=["id", "first", "last", "found", "string"])
+        return pa.RecordBatch.from_arrays([*columns, pa.array(found[begin]), digests], names=["id", "first", "last", "found", "string"])
 
     together = stretches.repartition("common", "part").sortWithinPartitions("common", "part")
     return together.mapInArrow(rows, "id long, first int, last int, found boolean, string long")
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, part_rows: int | None = None) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, part_bytes: int = PART_BYTES, encode: Encoder = as_written) -> DataFrame:
     """(id, first, last): runs of starts whose ``length``-byte strings also start elsewhere in ``docs`` (id, text).
 
-    Groups of more than ``part_rows`` different stretches, by default as many as an index may hold
-    at their greatest length, are indexed in parts.
+    Groups whose different stretches have more than ``part_bytes`` are indexed in parts.
     """
-    part_rows = part_rows or INDEX_BYTES // (2 * length)
-    found = save_and_reload(find_stretches(docs, length, anchor), "text-stretches")
+    found = save_and_reload(find_stretches(docs, length, ANCHOR, encode), "text-stretches")
     groups = cut_lineage(found.groupBy("common").agg(F.count("*").alias("rows")).where("rows > 1"))
     shared = save_and_reload(join_hot_keys(found, groups, ["common"], "rows").drop("rows"), "shared-stretches")
 
@@ -202,11 +208,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     copied = kinds.where("copies > 1").select("common", "whole", "copies")
     equal = join_hot_keys(shared, copied, ["common", "whole"], "copies").select("id", "first", "last")
 
-    several = cut_lineage(kinds.groupBy("common").agg(F.count("*").alias("kinds")).where("kinds > 1"))
-    parts = F.ceil(F.col("kinds") / part_rows)
+    size = F.col("one.last") - F.col("one.first") + length
+    several = cut_lineage(kinds.groupBy("common").agg(F.count("*").alias("kinds"), F.sum(size).alias("bytes")).where("kinds > 1"))
+    parts = F.ceil(F.col("bytes") / part_bytes)
     part = F.when(parts > 1, F.pmod(F.xxhash64("whole"), parts)).otherwise(-1).cast("int")
     wanted = join_hot_keys(kinds, several, ["common"], "kinds").select("common", "whole", "one.*", part.alias("part"))
-    compared = save_and_reload(index_groups(cut_out(docs, wanted, length), length), "indexed-starts")
+    compared = save_and_reload(index_groups(cut_out(docs, wanted, length, encode), length), "indexed-starts")
 
     parted = compared.where("string is not null")
     again = cut_lineage(parted.groupBy("string").agg(F.count("*").alias("starts")).where("starts > 1"))
@@ -214,31 +221,26 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     return equal.union(compared.where("found").select("id", "first", "last")).union(across)
 
 
-def word_codes(docs: DataFrame) -> DataFrame:
-    """``docs`` (id, text) with a code of ``CODE`` bytes for each word in place of the text."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, data, offsets in byte_blocks(batch.column(1)):
-                hashes, bounds = word_hashes(data, offsets)
-                codes = hashes.astype("<u4").tobytes()
-                texts = [codes[CODE * a : CODE * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                ids = batch.column(0).slice(start, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(texts, pa.binary())], names=["id", "text"])
-
-    return docs.select("id", "text").mapInArrow(rows, "id long, text binary")
+def word_codes(texts: pa.Array) -> pa.Array:
+    """A code of ``CODE`` bytes for each word in place of the texts."""
+    coded: list[bytes] = []
+    for _, data, offsets in byte_blocks(texts):
+        hashes, bounds = word_hashes(data, offsets)
+        codes = hashes.astype("<u4").tobytes()
+        coded += [codes[CODE * a : CODE * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return pa.array(coded, pa.binary())
 
 
-def repeated_word_runs(docs: DataFrame, words: int, part_rows: int | None = None) -> DataFrame:
+def repeated_word_runs(docs: DataFrame, words: int, part_bytes: int = PART_BYTES) -> DataFrame:
     """(id, first, last): the first words of runs of ``words`` words that also occur elsewhere in ``docs`` (id, text)."""
-    spans = repeated_spans(word_codes(docs), CODE * words, part_rows=part_rows)
+    spans = repeated_spans(docs, CODE * words, part_bytes, word_codes)
     # strings that start inside a code aren't runs of whole words
     whole = spans.select("id", F.ceil(F.col("first") / CODE).cast("int").alias("first"), F.floor(F.col("last") / CODE).cast("int").alias("last"))
     return whole.where("first <= last")
 
 
 def remove_repeated_passages(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, part_rows: int | None = None, words: int | None = None
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, part_bytes: int = PART_BYTES, words: int | None = None
 ) -> DataFrame:
     """All columns of ``docs``, ``text`` without repeated passages, and what was removed.
 
@@ -257,9 +259,9 @@ def remove_repeated_passages(
     # rows without a key still take part, under the hash of their text
     identity = F.coalesce(docs[key].cast("long"), F.xxhash64(docs[text]))
     rows = docs.select(identity.alias("id"), docs[text].alias("text"), F.struct(*[docs[f.name] for f in kept if f.name != text_name]).alias("rest"))
-    spans = repeated_spans(rows.select("id", "text"), length, part_rows=part_rows).withColumn("by_word", F.lit(False))
+    spans = repeated_spans(rows.select("id", "text"), length, part_bytes).withColumn("by_word", F.lit(False))
     if words:
-        spans = spans.union(repeated_word_runs(rows.select("id", "text"), words, part_rows).withColumn("by_word", F.lit(True)))
+        spans = spans.union(repeated_word_runs(rows.select("id", "text"), words, part_bytes).withColumn("by_word", F.lit(True)))
     spans = spans.distinct().groupBy("id").agg(F.collect_list(F.struct("first", "last", "by_word")).alias("spans"))
     spans = save_and_reload(spans, "repeated-spans")
 

@@ -33,11 +33,11 @@ def passages():
     return texts
 
 
-@pytest.mark.parametrize("part_rows", [4000, 2])
-def test_removes_exactly_the_repeated_bytes(spark, part_rows):
+@pytest.mark.parametrize("part_bytes", [2_000_000, 900])
+def test_removes_exactly_the_repeated_bytes(spark, part_bytes):
     texts = passages()
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, rest string")
-    found = {r.doc_id: r for r in remove_repeated_passages(docs, part_rows=part_rows).collect()}
+    found = {r.doc_id: r for r in remove_repeated_passages(docs, part_bytes=part_bytes).collect()}
     want = brute(texts, 400)
     assert [(r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for _, r in sorted(found.items())] == want
     assert all(found[i].text == t for i, t in enumerate(texts) if not want[i][1])
@@ -54,11 +54,11 @@ def brute_words(texts, words):
     return out
 
 
-@pytest.mark.parametrize("part_rows", [4000, 2])
-def test_removes_exactly_the_repeated_runs_of_words(spark, part_rows):
+@pytest.mark.parametrize("part_bytes", [2_000_000, 900])
+def test_removes_exactly_the_repeated_runs_of_words(spark, part_bytes):
     texts = passages()[:15] + ["a b c " * 30, "short words " + "x y " * 40]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = remove_repeated_passages(docs, length=100_000, part_rows=part_rows, words=20).orderBy("doc_id").collect()
+    found = remove_repeated_passages(docs, length=100_000, part_bytes=part_bytes, words=20).orderBy("doc_id").collect()
     assert [r.text.split() for r in found] == brute_words(texts, 20)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statframe.operators.common import attach_row, join_null_safe
-from statframe.operators.running import DEFAULT_BUCKETS, running_totals
+from statframe.operators.running import running_totals
 from statframe.session import cut_lineage
 
 
@@ -27,14 +27,14 @@ def exact_percentiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     value_name: str = "value",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact interpolated percentiles of ``col`` per group.
 
     Returns (by..., p, n, value_name): one row per group present in ``df`` (NULL keys
     included) and per p; n counts the non-NULL values and the value is NULL when n = 0.
-    Values are counted per group and ranked with running totals in ``buckets`` ranges per
-    group; give more for columns with very many distinct values.
+    Values are counted per group and ranked with running totals in ranges, whose number follows
+    that of the distinct values unless ``buckets`` fixes it.
     """
     by, probs = list(by), [float(p) for p in probs]
     x = F.col(col).cast("double")

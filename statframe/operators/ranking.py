@@ -4,7 +4,7 @@ Scores are first counted per (group, distinct score) into positives and negative
 a map-side-combined shuffle whose size is the number of distinct scores — and that
 table is checkpointed once, since the running sums and totals read it several times.  Running
 sums in falling score order come from bucketed windows (``running_totals``), so even
-millions of distinct scores never meet in one task; ``buckets`` can follow their number.  Tied scores form one point.
+millions of distinct scores never meet in one task.  Tied scores form one point.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statframe.operators.common import attach_row, join_null_safe
-from statframe.operators.running import DEFAULT_BUCKETS, running_totals
+from statframe.operators.running import running_totals
 from statframe.session import cut_lineage
 
 
@@ -31,7 +31,7 @@ def _score_counts(df: DataFrame, by: Sequence[str], score: str, label: str) -> D
     )
 
 
-def _ranked(df: DataFrame, by: Sequence[str], score: str, label: str, buckets: int) -> DataFrame:
+def _ranked(df: DataFrame, by: Sequence[str], score: str, label: str, buckets: int | None) -> DataFrame:
     by = list(by)
     # one row per distinct score, read four times below: computed and written once
     counts = cut_lineage(_score_counts(df, by, score, label))
@@ -41,7 +41,7 @@ def _ranked(df: DataFrame, by: Sequence[str], score: str, label: str, buckets: i
 
 
 def roc_curve(
-    df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = (), buckets: int | None = None
 ) -> DataFrame:
     """Exact ROC points per group: (by..., point, threshold, fpr, tpr).
 
@@ -69,7 +69,7 @@ def roc_curve(
 
 
 def auc_score(
-    df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = (), buckets: int | None = None
 ) -> DataFrame:
     """Exact area under the ROC curve per group: (by..., n_scored, auc).
 

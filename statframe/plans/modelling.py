@@ -53,6 +53,7 @@ LABEL = "not_working"
 MODEL_TERMS = ["scaled_age", "sex", "drinks", "drugs", "essay_length"]
 GLM_TERMS = ["scaled_age", "sex", "drinks", "drugs"]
 HOLDOUT_FOLD = 1
+CURVE_STEPS = 100  # even steps of the false-positive rate at which curves are compared
 # Fold fits run at once; each caches its encoded rows while it runs, so this also
 # bounds how many fold copies are cached together.
 CV_PARALLELISM = 4
@@ -192,33 +193,44 @@ def mlp_fold1_auc(spark: SparkSession, folder: str) -> DataFrame:
     return auc_score(_fold1_mlp(spark, folder), "probability", "label").select("n_scored", "auc")
 
 
+def fold_results(scores: DataFrame) -> DataFrame:
+    """(fold, n_scored, auc, curve): one row per fold that has an AUC, with its ROC curve as a nested table.
+
+    A curve can have as many points as there are scores.  Of those between two even steps of the
+    false-positive rate the first and the last are kept (fpr, and the lowest and highest tpr there), so that every
+    step keeps its neighbours on the curve and a fold has at most two points a step.
+    """
+    scores = save_and_reload(scores, "fold_scores")
+    curves = roc_curve(scores, "probability", "label", by=["fold"])
+    corners = curves.groupBy("fold", "fpr").agg(F.min("tpr").alias("low"), F.max("tpr").alias("high"))
+    point = F.struct("fpr", "low", "high")
+    ends = corners.groupBy("fold", F.floor(F.col("fpr") * CURVE_STEPS).alias("part")).agg(F.array(F.min(point), F.max(point)).alias("ends"))
+    nested = ends.groupBy("fold").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("ends")))).alias("curve"))
+    return auc_score(scores, "probability", "label", by=["fold"]).where("auc is not null").join(nested, "fold")
+
+
 def cv_mean_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The ten held-out ROC curves averaged at 101 even steps of the false-positive rate.
 
-    A table with one row per fold keeps its AUC and its curve as a nested table; the curves
-    are unnested from it.  Between two points a curve is a straight line.
+    The curves are unnested from the table of fold results.  Between two points a curve is a
+    straight line.
     """
-    scores = save_and_reload(cross_validated_scores(spark, folder), "fold_scores")
-    curves = roc_curve(scores, "probability", "label", by=["fold"])
-    # many points can share a rate: only the highest and the lowest matter
-    corners = curves.groupBy("fold", "fpr").agg(F.max("tpr").alias("high"), F.min("tpr").alias("low"))
-    auc = auc_score(scores, "probability", "label", by=["fold"]).where("auc is not null")
-    steps = F.transform(F.sequence(F.lit(0), F.lit(100)), lambda s: F.struct(s.alias("step"), (s / 100).alias("at")))
-    wanted = auc.select("fold", F.inline(steps))
-    below = wanted.join(corners, "fold").groupBy("fold", "step", "at").agg(
+    folds = save_and_reload(fold_results(cross_validated_scores(spark, folder)), "fold_results")
+    steps = F.transform(F.sequence(F.lit(0), F.lit(CURVE_STEPS)), lambda s: F.struct(s.alias("step"), (s / CURVE_STEPS).alias("at")))
+    curves = folds.select("fold", F.inline("curve")).join(folds.select("fold", F.inline(steps)), "fold")
+    below = curves.groupBy("fold", "step", "at").agg(
         F.max(F.when(F.col("fpr") <= F.col("at"), F.struct("fpr", "high"))).alias("left"),
         F.min(F.when(F.col("fpr") >= F.col("at"), F.struct("fpr", "low"))).alias("right"),
     )
     share = (F.col("at") - F.col("left.fpr")) / (F.col("right.fpr") - F.col("left.fpr"))
     line = F.col("left.high") + share * (F.col("right.low") - F.col("left.high"))
     points = below.select("fold", "step", F.when(F.col("left.fpr") == F.col("at"), F.col("left.high")).otherwise(line).alias("tpr"))
-    nested = points.groupBy("fold").agg(F.collect_list(F.struct("step", "tpr")).alias("curve")).join(auc, "fold")
-    mean = nested.select("fold", F.inline("curve")).groupBy("step").agg(
+    mean = points.groupBy("step").agg(
         F.count("tpr").cast("int").alias("folds"), F.avg("tpr").alias("tpr_mean"), F.stddev_samp("tpr").alias("tpr_sd")
     )
-    every = spark.range(101).select(F.col("id").cast("int").alias("step"))
+    every = spark.range(CURVE_STEPS + 1).select(F.col("id").cast("int").alias("step"))
     return every.join(mean, "step", "left").select(
-        "step", (F.col("step") / 100).alias("fpr"), F.coalesce("folds", F.lit(0)).alias("folds"), "tpr_mean", "tpr_sd"
+        "step", (F.col("step") / CURVE_STEPS).alias("fpr"), F.coalesce("folds", F.lit(0)).alias("folds"), "tpr_mean", "tpr_sd"
     )
 
 

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from statframe.operators.ranking import auc_score, roc_curve, threshold_metrics
+from statframe.plans.modelling import CURVE_STEPS, fold_results
 
 
 def brute_auc(pairs):
@@ -64,3 +65,30 @@ def test_threshold_metrics(spark):
 def test_auc_of_nothing_is_one_row(spark):
     found = auc_score(spark.createDataFrame([], "score double, label int")).collect()
     assert [(r.n_scored, r.auc) for r in found] == [(0, None)]
+
+
+def test_fold_results_keep_every_steps_neighbours(spark):
+    """Made-up scores: the mean curve from the nested points equals one from all points."""
+    rng = random.Random(7)
+    rows = []
+    for fold in range(1, 4):
+        for _ in range(400 * fold):
+            label = int(rng.random() < 0.3)
+            rows.append((fold, round(rng.gauss(label, 1.0), rng.choice([1, 6])), label))
+    scores = spark.createDataFrame([*rows, (4, 0.5, 1)], "fold int, probability double, label int")
+    results = {r.fold: r for r in fold_results(scores).collect()}
+    assert sorted(results) == [1, 2, 3]
+    curves = {}
+    for r in roc_curve(scores, "probability", "label", by=["fold"]).collect():
+        curves.setdefault(r.fold, []).append((r.fpr, r.tpr))
+    for fold, points in curves.items():
+        nested = [(p.fpr, p.low, p.high) for p in results[fold].curve]
+        assert nested == sorted(nested) and len(nested) <= 2 * (CURVE_STEPS + 1)
+        for step in range(CURVE_STEPS + 1):
+            at = step / CURVE_STEPS
+            assert max(p for p in nested if p[0] <= at)[::2] == max(p for p in points if p[0] <= at)
+            assert min(p for p in nested if p[0] >= at)[:2] == min(p for p in points if p[0] >= at)
+        positive = [s for f, s, y in rows if f == fold and y]
+        negative = [s for f, s, y in rows if f == fold and not y]
+        wins = sum((p > n) + (p == n) / 2 for p in positive for n in negative)
+        assert abs(results[fold].auc - wins / len(positive) / len(negative)) < 1e-12

@@ -69,7 +69,8 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur elsewhere, too."""
-    return remove_repeated_passages(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text")
 
 
 TOXIC = 0.7  # score from which a document counts as toxic

@@ -1,20 +1,30 @@
 """Correspondence analysis of a two-way contingency table.
 
-Spark aggregates the cell counts; the I x J table (bounded by the number of levels,
-checked below) is collected for the standardised residuals
-S[i, j] = (p_ij - r_i c_j) / sqrt(r_i c_j) and their singular value decomposition.  Principal coordinates are
-rows: D_r^-1/2 U Sigma and columns: D_c^-1/2 V Sigma, on axes 1 .. min(I, J) - 1, and the
-axis inertias s_k^2 sum to chi-square / n.
+With cell shares p_ij and margins r_i, c_j the analysis decomposes the standardised residuals
+S[i, j] = (p_ij - r_i c_j) / sqrt(r_i c_j) = U Sigma V'.  One variable may have any number of
+levels; the other, with fewer, has one vector slot per level.  Spark reduces the levels of the
+first to a triangular factor (a QR decomposition merged over the partitions), which is as small as
+the second variable.  Its singular values and V are those of S.  The coordinates
+D_r^-1/2 S V are then computed where the levels lie, and those of the second variable are
+D_c^-1/2 V Sigma, on axes 1 .. min(I, J) - 1.  The axis inertias s_k^2 sum to chi-square / n.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statframe.sources.files import save_and_reload
+
 
-# Largest number of levels per variable accepted for the decomposition.
+# Largest number of levels of the variable that has fewer of them.
 MAX_LEVELS = 2000
 
 
@@ -28,43 +38,56 @@ def correspondence_coordinates(
 ) -> DataFrame:
     """(variable, level, dim, coord, inertia) for every level of both variables on each axis.
 
-    The cell counts are aggregated in Spark; the table that reaches the driver has one
-    row per non-empty cell and its size is checked before the decomposition.  All-zero
-    rows and columns never appear.  On each axis the signs are flipped so that the
-    ``sign_by`` variable's coordinate of largest absolute value is positive.
+    Cells without a count or with a NULL level don't take part, so all-zero rows and columns never
+    appear.  On each axis the signs are flipped so that the ``sign_by`` variable's coordinate of
+    largest absolute value is positive.
     """
-    counts = contingency_counts(long, row, col, count)
-    sizes = counts.agg(F.countDistinct(row).alias("i"), F.countDistinct(col).alias("j")).first()
-    if sizes["i"] > MAX_LEVELS or sizes["j"] > MAX_LEVELS:
-        raise ValueError("too many levels for a correspondence analysis")
-    cells = counts.collect()
-    row_levels = sorted({x[row] for x in cells})
-    col_levels = sorted({x[col] for x in cells})
-    ri = {v: i for i, v in enumerate(row_levels)}
-    ci = {v: j for j, v in enumerate(col_levels)}
-    N = np.zeros((len(row_levels), len(col_levels)))
-    for x in cells:
-        N[ri[x[row]], ci[x[col]]] = x["n"]
     schema = "variable string, level string, dim int, coord double, inertia double"
-    axes = min(len(row_levels), len(col_levels)) - 1
-    if axes < 1:
+    cells = save_and_reload(contingency_counts(long, row, col, count).dropna(), "contingency_cells")
+    sizes = cells.agg(F.countDistinct(row).alias("rows"), F.countDistinct(col).alias("cols")).first()
+    many, few = (row, col) if sizes["cols"] <= sizes["rows"] else (col, row)
+    slots = min(sizes["rows"], sizes["cols"])
+    if slots > MAX_LEVELS:
+        raise ValueError(f"both variables have more than {MAX_LEVELS} levels")
+    if slots < 2:
         return spark.createDataFrame([], schema)
-    P = N / N.sum()
-    r = P.sum(axis=1)
-    c = P.sum(axis=0)
-    S = (P - np.outer(r, c)) / np.sqrt(np.outer(r, c))
-    U, sv, Vt = np.linalg.svd(S, full_matrices=False)
-    U, sv, V = U[:, :axes], sv[:axes], Vt[:axes, :].T
-    row_coord = (U * sv) / np.sqrt(r)[:, None]
-    col_coord = (V * sv) / np.sqrt(c)[:, None]
-    for k in range(axes):
-        ref = col_coord[:, k] if sign_by == "col" else row_coord[:, k]
-        if ref[np.argmax(np.abs(ref))] < 0:
-            row_coord[:, k] *= -1
-            col_coord[:, k] *= -1
-    out = []
-    for k in range(axes):
-        inertia = float(sv[k] ** 2)
-        out += [(row, lvl, k + 1, float(row_coord[i, k]), inertia) for i, lvl in enumerate(row_levels)]
-        out += [(col, lvl, k + 1, float(col_coord[j, k]), inertia) for j, lvl in enumerate(col_levels)]
-    return spark.createDataFrame(out, schema)
+
+    totals = sorted((r[few], r["total"]) for r in cells.groupBy(few).agg(F.sum("n").alias("total")).collect())
+    levels = [level for level, _ in totals]
+    n = sum(total for _, total in totals)
+    root = np.sqrt([total / n for _, total in totals])
+    profiles = save_and_reload(_scaled_profiles(spark, cells, many, few, dict(zip(levels, root.tolist()))), "level_profiles")
+
+    rows = profiles.select(array_to_vector(F.transform("profile", lambda x: x * F.sqrt(F.col("total") / n))).alias("row"))
+    factor = RowMatrix(MLUtils.convertVectorColumnsFromML(rows, "row")).tallSkinnyQR().R.toArray()
+    # taking the trivial axis out leaves the factor of the residuals
+    _, singular, axes = np.linalg.svd(factor - np.outer(factor @ root, root))
+    singular, axes = singular[: slots - 1], axes[: slots - 1].T
+
+    def project(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series(list(np.stack(batch) @ axes - root @ axes))
+
+    coords = profiles.select(F.lit(many).alias("variable"), F.col(many).cast("string").alias("level"), F.pandas_udf(project, "array<double>")("profile").alias("coords"))
+    small = spark.createDataFrame(
+        [(few, str(level), at.tolist()) for level, at in zip(levels, axes * singular / root[:, None])],
+        "variable string, level string, coords array<double>",
+    )
+    every = save_and_reload(coords.unionByName(small), "level_coordinates").select("variable", "level", F.posexplode("coords").alias("axis", "coord"))
+    # of coordinates that are equal but for rounding the first level's decides
+    farthest = F.min_by(F.signum("coord"), F.struct(-F.round(F.abs("coord"), 9), F.col("level")))
+    signs = every.where(F.col("variable") == (col if sign_by == "col" else row)).groupBy("axis").agg(farthest.alias("sign"))
+    inertia = spark.createDataFrame([(k, float(s * s)) for k, s in enumerate(singular)], "axis int, inertia double")
+    flipped = F.when(F.col("sign") < 0, -F.col("coord")).otherwise(F.col("coord"))
+    return every.join(signs.join(inertia, "axis"), "axis").select(
+        "variable", "level", (F.col("axis") + 1).alias("dim"), flipped.alias("coord"), "inertia"
+    )
+
+
+def _scaled_profiles(spark: SparkSession, cells: DataFrame, many: str, few: str, roots: dict[str, float]) -> DataFrame:
+    """(many, total, profile): per level its shares of the other variable's levels, each over the root of that level's share."""
+    slots = spark.createDataFrame([(level, slot, root) for slot, (level, root) in enumerate(roots.items())], [few, "slot", "root"])
+    entry = F.struct(F.col("slot").cast("int"), F.col("n") / F.col("root"))
+    level = cells.join(F.broadcast(slots), few).groupBy(many).agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(entry)).alias("filled"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(len(roots) - 1)), lambda slot: F.coalesce(F.try_element_at("filled", slot), F.lit(0.0)) / F.col("total"))
+    return level.select(many, "total", dense.alias("profile"))

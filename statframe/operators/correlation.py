@@ -31,7 +31,7 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _complete_part(df: DataFrame, cols: list[str]):
+def complete_moments(df: DataFrame, cols: list[str]):
     """(n, means, M2 per column, co-moment matrix, (min, max) per column) over rows with every column present.
 
     Counts, means and centred sums of squares come from one aggregation (exactly 0 for a
@@ -127,7 +127,7 @@ def pairwise_correlation(df: DataFrame, cols: Sequence[str], include_diagonal: b
     index_pairs = list(combinations(range(len(cols)), 2))
     if include_diagonal:
         index_pairs += [(i, i) for i in range(len(cols))]
-    complete = _complete_part(typed, cols)
+    complete = complete_moments(typed, cols)
     parts = _incomplete_part(typed, cols, index_pairs)
     rows = []
     for i, (a, b) in enumerate(index_pairs):
@@ -145,7 +145,7 @@ def complete_case_correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Correlation matrix as (x, y, r) over the rows where every column is present, diagonal included."""
     cols = list(cols)
     typed = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    complete = _complete_part(typed, cols)
+    complete = complete_moments(typed, cols)
     n, _, m2, co, _ = complete
     rows = []
     for a in range(len(cols)):

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -23,6 +24,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statframe.operators.correlation import complete_moments
 
 INTERCEPT = "(Intercept)"
 
@@ -99,6 +101,38 @@ def ols_terms(spark: SparkSession, fit: FitResult) -> DataFrame:
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, t_value double, p_value double")
 
 
+def ols_influence(df: DataFrame, label: str, terms: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` with fitted, residual, leverage, std_residual and cooks_distance of each row of a least-squares fit.
+
+    ``df`` has no NULL in ``label`` and ``terms``.  The means and centred products of the terms give a
+    matrix W with leverage = 1/n + |W (x - mean)|^2, a sum of squares in every row's own task.  Directions in which the
+    terms don't vary, such as copies of a term, take no part.  The standardised residual and Cook's
+    distance are NULL for a leverage of 1 and for a fit without any spread or freedom left.
+    """
+    n, mean, squares, products, _ = complete_moments(df, [*terms, label])
+    k = len(terms)
+    scale = np.sqrt([s or 1.0 for s in squares])
+    related = np.array(products) / np.outer(scale, scale)
+    sizes, directions = np.linalg.eigh(related[:k, :k])
+    varied = sizes > k * 1e-13
+    whiten = (directions[:, varied] / np.sqrt(sizes[varied])).T / scale[:k]
+    slopes = whiten.T @ (whiten @ np.array(products)[:k, k])
+    rank = 1 + int(varied.sum())
+
+    centred = [F.col(term) - F.lit(float(m)) for term, m in zip(terms, mean)]
+    parts = [sum(F.lit(float(w)) * x for w, x in zip(row, centred)) for row in whiten]
+    fitted = sum((F.lit(float(b)) * x for b, x in zip(slopes, centred)), F.lit(float(mean[k])))
+    rows = df.select(*keep, label, fitted.alias("fitted"), F.array(*parts).cast("array<double>").alias("_parts"))
+    leverage = F.aggregate("_parts", F.lit(1 / n if n else None).cast("double"), lambda total, x: total + x * x)
+    rows = rows.select(*keep, "fitted", (F.col(label) - F.col("fitted")).alias("residual"), F.least(leverage, F.lit(1.0)).alias("leverage"))
+    spread = rows.agg(F.sqrt(F.try_divide(F.sum(F.col("residual") * F.col("residual")), F.lit(n - rank))).alias("s")).scalar()
+    free = 1 - F.col("leverage")
+    standard = F.when((free > 1e-9) & (F.lit(n) > rank), F.try_divide(F.col("residual"), spread * F.sqrt(free)))
+    rows = rows.withColumn("std_residual", standard)
+    distance = F.col("std_residual") * F.col("std_residual") * F.col("leverage") / (rank * free)
+    return rows.withColumn("cooks_distance", F.when(F.col("std_residual").isNotNull(), distance))
+
+
 def logistic_fit(
     df: DataFrame, label: str, terms: Sequence[str], max_iter: int = 25, tol: float = 1e-9, cache: bool = True
 ) -> FitResult:

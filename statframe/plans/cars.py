@@ -15,8 +15,9 @@ from statframe.operators.binning import histogram_width, raster_counts
 from statframe.operators.common import attach_row
 from statframe.operators.correlation import complete_case_correlation, lower_triangle, pairwise_correlation
 from statframe.operators.joins import full_join_keys
-from statframe.operators.models import ols_fit, ols_terms
+from statframe.operators.models import ols_fit, ols_influence, ols_terms
 from statframe.operators.quantiles import approx_percentiles, exact_percentiles
+from statframe.operators.repair import fill_from_group, first_delivery
 from statframe.operators.reshape import collect_nested, value_grid
 from statframe.operators.sampling import sample_rows
 from statframe.operators.summaries import column_means, describe_columns, group_sum
@@ -27,6 +28,8 @@ from statframe.sources.files import materialize, save_and_reload
 MEASURES = ["mpg", "cyl", "disp", "hp", "drat", "wt", "qsec", "vs", "am", "gear", "carb"]
 PREDICTORS = [c for c in MEASURES if c != "mpg"]
 QUARTILES = [0.25, 0.5, 0.75]
+# Measurements that a model fixes, so that its other tests tell a missing one.
+SPECIFICATIONS = ["cyl", "disp", "drat", "vs", "am", "gear", "carb"]
 
 
 def cars(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
@@ -131,6 +134,13 @@ def mpg_linreg_fit_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def mpg_linreg_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Leverage, residual and Cook's distance of every test in that regression, to find wrongly recorded ones."""
+    columns = [F.col(c).cast("double").alias(c) for c in MEASURES]
+    rows = cars(spark, folder, ["test_id", "batch_file", *MEASURES]).select("test_id", "batch_file", *columns)
+    return ols_influence(rows.dropna(subset=MEASURES), "mpg", PREDICTORS, ["test_id", "batch_file"])
+
+
 def mpg_linreg_cyl_label(spark: SparkSession, folder: str) -> DataFrame:
     """Relabel cylinders as 'cyl_<n>', keep that table as ``cached_cars``, then regress mpg on
     all measurements with cylinders dummy-coded.
@@ -223,3 +233,14 @@ def car_tests_dedup_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(resent, 1)).alias("resent_files"),
         F.sum(F.when(resent, F.col("tests")).otherwise(0)).alias("resent_rows"),
     )
+
+
+def clean_tests(tests: DataFrame) -> DataFrame:
+    """Each test once, as it first arrived, with missing specifications filled from other tests of its model."""
+    kept = save_and_reload(first_delivery(tests, "test_id", ["arrived_at", "batch_file"]), "first_deliveries")
+    return fill_from_group(kept, "model", SPECIFICATIONS)
+
+
+def clean_car_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """The road tests cleaned for analysis, saved and read back."""
+    return save_and_reload(clean_tests(cars(spark, folder)), "clean_car_tests")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions import padded_label
+from statframe.operators.drift import input_drift
 from statframe.operators.models import (
     design_rows,
     fit_design,
@@ -34,6 +35,7 @@ from statframe.operators.models import (
 )
 from statframe.operators.ranking import auc_score, roc_curve, threshold_metrics
 from statframe.operators.scaling import apply_scaler, fit_scaler
+from statframe.operators.significance import chi_square_p_value
 from statframe.plans.ingest import export_files
 from statframe.plans.profiles import (
     FOLDS,
@@ -52,6 +54,7 @@ from statframe.sources.files import save_and_reload
 LABEL = "not_working"
 MODEL_TERMS = ["scaled_age", "sex", "drinks", "drugs", "essay_length"]
 GLM_TERMS = ["scaled_age", "sex", "drinks", "drugs"]
+TEXT_TERMS = ["sex", "drinks", "drugs"]
 HOLDOUT_FOLD = 1
 CURVE_STEPS = 100  # even steps of the false-positive rate at which curves are compared
 # Fold fits run at once; each caches its encoded rows while it runs, so this also
@@ -284,3 +287,34 @@ def new_member_scores(spark: SparkSession, folder: str) -> DataFrame:
     records = parse_export_files(export_files(spark, folder)).where("reason is null")
     scores = score_members(records, path, ["file_name", "record_no", "profile_id"])
     return scores.select("profile_id", "probability", "prediction")
+
+
+def not_working_input_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """(input, df, deviance, lrt, p_value): likelihood-ratio test of each whole input of the not-working model.
+
+    The fits without one input run ``CV_PARALLELISM`` at a time over the rows that the full model uses.
+    """
+    rows = save_and_reload(analysis_set(_complete(model_input(spark, folder), MODEL_TERMS), HOLDOUT_FOLD), "complete_rows")
+    levels = rows.agg(*[F.countDistinct(term).alias(term) for term in TEXT_TERMS]).first()
+    usable = [term for term in MODEL_TERMS if term not in TEXT_TERMS or levels[term] > 1]
+
+    def fitted(left_out: str | None) -> tuple[int, float]:
+        fit = logistic_fit(rows, LABEL, [term for term in usable if term != left_out])
+        return len(fit.terms), float(fit.model[1].summary.deviance)
+
+    with ThreadPoolExecutor(max_workers=CV_PARALLELISM) as pool:
+        fits = dict(zip([None, *usable], pool.map(fitted, [None, *usable])))
+    columns, full = fits[None]
+    tests = []
+    for term in MODEL_TERMS:
+        left, deviance = fits.get(term, fits[None])  # a text with one level has no columns to lose
+        tests.append((term, columns - left, deviance, deviance - full, chi_square_p_value(deviance - full, columns - left)))
+    return spark.createDataFrame(tests, "input string, df int, deviance double, lrt double, p_value double")
+
+
+def new_member_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """(input, bands, psi, unseen): how far newly exported members differ from the training profiles in each model input."""
+    columns = [*TEXT_TERMS, "age", essay_length_column().alias("essay_length")]
+    old = save_and_reload(training_rows(spark, folder).select(*columns), "training_inputs")
+    records = parse_export_files(export_files(spark, folder)).where("reason is null")
+    return input_drift(old, clean(records).select(*columns), TEXT_TERMS, ["age", "essay_length"])

@@ -285,10 +285,10 @@ def profile_numeric_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.where(F.array_position(order, F.col("x")) < F.array_position(order, F.col("y")))
 
 
-def essay_words_frame(df: DataFrame) -> DataFrame:
-    """(profile_id, words): essays joined ('missing' read as empty) and cleaned of markup."""
+def essay_words_frame(df: DataFrame, key: str = "profile_id") -> DataFrame:
+    """(``key``, words): essays joined ('missing' read as empty) and cleaned of markup."""
     essays = [replace_value(c, "missing", "") for c in ESSAY_COLUMNS]
-    return df.select("profile_id", clean_words(join_text(essays)).alias("words"))
+    return df.select(key, clean_words(join_text(essays)).alias("words"))
 
 
 def profile_preview(spark: SparkSession, folder: str, rows: int = 5) -> DataFrame:

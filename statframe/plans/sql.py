@@ -42,6 +42,24 @@ MPG_QUARTILES_BY_CYL = " UNION ALL ".join(
     for p in (0.25, 0.5, 0.75)
 )
 
+# One row per test, the first delivery, with gaps in the model's specifications filled by its most frequent values.
+_SPECIFICATIONS = ["cyl", "disp", "drat", "vs", "am", "gear", "carb"]
+
+CLEAN_CAR_TESTS = (
+    """WITH kept AS (SELECT * FROM car_tests
+  QUALIFY row_number() OVER (PARTITION BY test_id ORDER BY arrived_at, batch_file) = 1),
+"""
+    + ",\n".join(
+        f"""usual_{c} AS (SELECT model, {c} FROM kept WHERE {c} IS NOT NULL GROUP BY model, {c}
+  QUALIFY row_number() OVER (PARTITION BY model ORDER BY count(*) DESC, {c}) = 1)"""
+        for c in _SPECIFICATIONS
+    )
+    + "\nSELECT kept.* REPLACE ("
+    + ", ".join(f"coalesce(kept.{c}, usual_{c}.{c}) AS {c}" for c in _SPECIFICATIONS)
+    + ")\nFROM kept "
+    + " ".join(f"LEFT JOIN usual_{c} ON usual_{c}.model = kept.model" for c in _SPECIFICATIONS)
+)
+
 _CAR_COLS = ["mpg", "cyl", "disp", "hp", "drat", "wt", "qsec", "vs", "am", "gear", "carb"]
 
 

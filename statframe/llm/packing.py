@@ -40,21 +40,21 @@ Filling = tuple[tuple[int, int], ...]  # (length, copies), largest first
 def load_encoding(path: str):
     """A fast encoder with the ids of a byte-level BPE ``tokenizers`` file (vocabulary and merges).
 
-    Special tokens found in a text are ordinary text.
+    Special tokens found in a text get their own ids, as with the ``tokenizers`` library.
     """
     import tiktoken
 
     with open(path, encoding="utf-8") as f:
-        vocabulary = json.load(f)["model"]["vocab"]
+        found = json.load(f)
+    vocabulary, special = found["model"]["vocab"], {token["content"]: token["id"] for token in found["added_tokens"]}
     # byte-level files write each byte as a printable character: printable Latin-1 characters
     # stand for themselves, the other bytes for the characters from 256 on
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token)}
-    ranks.pop(b"<|endoftext|>", None)
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special and all(c in byte_of for c in token)}
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-    return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenize_pieces(
@@ -71,7 +71,7 @@ def tokenize_pieces(
         for batch in batches:
             rows: list[list] = [[], [], [], [], [], []]
             for i, text in enumerate(batch.column(1).to_pylist()):
-                ids = np.asarray([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.asarray([*encoding.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], dtype="<u4")
                 first = len(ids) % capacity or capacity
                 for piece, start in enumerate([0, *range(first, len(ids), capacity)]):
                     part = ids[start : first if not piece else start + capacity]

@@ -18,18 +18,17 @@ def reference_ids(tokenizer, texts):
     from tokenizers import Tokenizer
 
     found = Tokenizer.from_file(tokenizer)
-    found.encode_special_tokens = True
     return [[*x.ids, 2] for x in found.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_same_ids_as_the_tokenizer_file(tokenizer):
     texts = [*ODD_TEXTS[1:], "It's  <|endoftext|> 12345 --- they'LL\r\n\n  x", "Ġ Ċ é́​", *corpus(2, 5)]
     encoding = load_encoding(tokenizer)
-    assert [[*encoding.encode_ordinary(t), 2] for t in texts] == reference_ids(tokenizer, texts)
+    assert [[*encoding.encode(t, allowed_special="all"), 2] for t in texts] == reference_ids(tokenizer, texts)
 
 
 def test_every_token_has_one_place(spark, tokenizer):
-    texts = [*ODD_TEXTS, *corpus(3, 40, 90), corpus(4, 1, 3000)[0], "same", "same"]
+    texts = [*ODD_TEXTS, "one <|endoftext|><|endoftext|>  two", *corpus(3, 40, 90), corpus(4, 1, 3000)[0], "same", "same"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, offset int")
     found = pack_documents(docs, tokenizer, with_ids=True).orderBy("doc_id", "piece").collect()
     ids = {}

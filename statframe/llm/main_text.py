@@ -24,7 +24,8 @@ from statframe.llm.layouts import Layouts
 TRAINING_PAGES = 600
 TREES, DEPTH, RATE, BINS = 60, 4, 0.3, 24
 
-_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
+# an unfinished tag is text and ends at the next one, so that no tag is read twice
+_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'"<>])*+"""
 # HTML elements that end an open drawing, as browsers do when </svg> is missing
 _ENDS_DRAWING = (
     "b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|nobr|ol|p|pre|ruby|s|small"
@@ -34,8 +35,8 @@ _TAG = re.compile(
     r"<!--(?:.*?-->|.*)|<(script|style|noscript|template|iframe)\b(?:.*?</\1\s*>|.*)"
     r"|<title\b(?:[^<]|<(?!/title\b|/head\b|body\b))*+(?:</title\s*>)?"
     rf"|<svg\b(?:{_ATTRIBUTES}(?<=/)>|{_ATTRIBUTES}>"
-    rf"(?:[^<]|<(foreignObject|desc|title)\b{_ATTRIBUTES}(?<!/)>.*?</\2\s*>|<(?!/svg\b|/?(?:{_ENDS_DRAWING})[\s/>]))*+(?:</svg\s*>)?)"
-    rf"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>",
+    rf"(?:[^<]|<(foreignObject|desc|title)\b{_ATTRIBUTES}(?<!/)>(?:[^<]|<(?!/?\2\b))*+</\2\s*>|<(?!/svg\b|/?(?:{_ENDS_DRAWING})[\s/>]))*+(?:</svg\s*>)?)"
+    rf"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)({_ATTRIBUTES})>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -73,7 +74,9 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     Follows browsers where end tags are missing: a paragraph ends where the next block begins.
     """
     nodes, runs = [Node("body", "", -1, 0)], []
-    stack: list[tuple[str, int]] = [("body", 0)]  # open elements with the block each belongs to
+    # open elements, each with its block and the place of that block in the stack
+    stack: list[tuple[str, int, int]] = [("body", 0, 0)]
+    opened: Counter = Counter()  # open elements by name, inline ones by block and name
     links, at = 0, 0
 
     def text(part: str) -> None:
@@ -84,6 +87,13 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         node.links += size * (links > 0)
         runs.append((stack[-1][1], part))
 
+    def close(place: int) -> None:
+        nonlocal links
+        for tag, block, _ in stack[place:]:
+            opened[(block, tag) if tag in _INLINE else tag] -= 1
+            links -= tag == "a"
+        del stack[place:]
+
     for m in _TAG.finditer(html):
         if m.start() > at:
             text(html[at : m.start()])
@@ -93,33 +103,27 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         nodes[stack[-1][1]].tags += 1
         if m[3]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
-                    links -= sum(t == "a" for t, _ in stack[i:])
-                    del stack[i:]
-                    break
-                if tag in _INLINE and stack[i][0] not in _INLINE:
-                    break
+            # an inline element ends inside its block only
+            if opened[(stack[-1][1], tag) if tag in _INLINE else tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
             continue
         closed = {"p"} if tag in _ENDS_PARAGRAPH else _CLOSES.get(tag, ())
-        for i in range(len(stack) - 1, 0, -1) if closed else ():
-            if stack[i][0] in closed:
-                links -= sum(t == "a" for t, _ in stack[i:])
-                del stack[i:]
-                break
-            if stack[i][0] not in _INLINE and stack[i][0] not in closed:
-                break
+        block = stack[-1][2]
+        if block and stack[block][0] in closed:
+            close(block)
         if tag in _EMPTY:
             if tag in ("br", "hr"):
                 runs.append((stack[-1][1], " "))
         elif tag in _INLINE:
             links += tag == "a"
-            stack.append((tag, stack[-1][1]))
+            opened[stack[-1][1], tag] += 1
+            stack.append((tag, *stack[-1][1:]))
         else:
             parent = stack[-1][1]
             nodes[parent].children += 1
             nodes.append(Node(tag, m[5], parent, nodes[parent].depth + 1))
-            stack.append((tag, len(nodes) - 1))
+            opened[tag] += 1
+            stack.append((tag, len(nodes) - 1, len(stack)))
     if at < len(html):
         text(html[at:])
     return nodes, runs

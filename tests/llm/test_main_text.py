@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from statframe.llm.layouts import Layouts
@@ -71,3 +73,18 @@ def test_main_text_never_starts_twice_on_a_path(odds):
     nodes, _ = parse("<div><div><div>x</div></div></div>")
     kept = decode(nodes, np.array(odds, dtype=float))
     assert sum(b and not a for a, b in zip([False, *kept], kept, strict=False)) <= 1
+
+
+@pytest.mark.parametrize("part", ["<b ", "<b", '<a "', "<!", "<svg><desc>", "<b>|</i>", "<i><div>|<b>|</i>", "<p>|<b>|<hr>"])
+def test_time_grows_with_the_length_of_broken_markup(part):
+    """Made-up pages of tags that never end; reading each tag again from every other one would take minutes."""
+    first, *repeated = part.split("|") if "|" in part else ("", part)
+    start = time.process_time()
+    parse(first + "".join(tag * 60_000 for tag in repeated))
+    assert time.process_time() - start < 10
+
+
+def test_inline_elements_end_inside_their_block_only():
+    nodes, runs = parse("<a>one<div>two</a>three</div>four</a>five")
+    assert [text for _, text in runs] == ["one", "two", "three", "four", "five"]
+    assert (nodes[0].links, nodes[1].links) == (7, 8)

@@ -26,6 +26,7 @@ from statframe.llm.arrow import code_points, text_blocks
 DIMENSIONS = 1024
 SEED = 17
 UNDETERMINED = "und"
+MOST_COUNTS = 8_000_000  # texts times trigrams counted together
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,26 @@ def _letters() -> np.ndarray:
     return np.fromiter((i if chr(i).isalpha() else 0 for i in range(0x110000)), dtype=np.uint32, count=0x110000)
 
 
-def ngram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Letter trigrams of a block of texts: (distinct trigrams x 3 code points, texts x trigrams counts).
+def ngram_blocks(texts: list[str | None], most: int = MOST_COUNTS) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first text, texts, trigrams, counts) for runs of texts.
+
+    Scripts with many letters have many trigrams.  A run is halved until its table of
+    counts holds ``most`` numbers or one text, so memory stays bounded and time grows with the text.
+    """
+    waiting = list(text_blocks(texts))[::-1]
+    while waiting:
+        start, run = waiting.pop()
+        grams, row, column = ngrams(run)
+        if len(run) * len(grams) > most and len(run) > 1:
+            half = len(run) // 2
+            waiting += [(start + half, run[half:]), (start, run[:half])]
+            continue
+        counts = np.bincount(row * len(grams) + column, minlength=len(run) * len(grams))
+        yield start, len(run), grams, counts.reshape(len(run), len(grams)).astype(np.float32)
+
+
+def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Letter trigrams of a run of texts: the distinct ones as 3 code points, and (text, trigram) of each occurrence.
 
     Case is folded and anything but a letter counts as one kind of gap.  Trigrams have a letter
     in the middle or on both sides, so that every text with a letter has one.
@@ -73,9 +92,8 @@ def ngram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     else:
         distinct, column = np.unique(keys, return_inverse=True)
     row = np.searchsorted(starts, kept + 1, side="right") - 1  # a gap before a text belongs to it
-    counts = np.bincount(row * len(distinct) + column, minlength=len(texts) * len(distinct))
     grams = alphabet[np.stack([distinct // width**2, distinct // width % width, distinct % width], axis=1)]
-    return grams, counts.reshape(len(texts), len(distinct)).astype(np.float32)
+    return grams, row, column
 
 
 def bind(grams: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
@@ -117,9 +135,8 @@ def fit_profiles(
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             names = np.array(batch.column(1).to_pylist(), dtype=object)
-            for start, block in text_blocks(batch.column(0).to_pylist()):
-                grams, counts = ngram_counts(block)
-                of, counts = names[start : start + len(block)], unit(counts)
+            for start, size, grams, counts in ngram_blocks(batch.column(0).to_pylist()):
+                of, counts = names[start : start + size], unit(counts)
                 known = sorted(set(of))
                 added = bundle(grams, np.stack([counts[of == name].sum(axis=0) for name in known]), dimensions, seed)
                 for name, vector in zip(known, added.astype(np.float64), strict=True):
@@ -159,9 +176,9 @@ def identify_language(docs: DataFrame, key: str, profiles: LanguageProfiles, tex
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, scores = [], []
-            for _, block in text_blocks(batch.column(1).to_pylist()):
-                found = unit(bundle(*ngram_counts(block), vectors.shape[1], seed))
-                cosines = found @ vectors.T if languages else np.zeros((len(block), 1))
+            for _, size, grams, counts in ngram_blocks(batch.column(1).to_pylist()):
+                found = unit(bundle(grams, counts, vectors.shape[1], seed))
+                cosines = found @ vectors.T if languages else np.zeros((size, 1))
                 known = found.any(axis=1) & bool(languages)
                 best = cosines.argmax(axis=1)
                 names += [languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)]

@@ -1,9 +1,10 @@
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from statframe.llm.arrow import id_remainder
-from statframe.llm.language_id import fit_profiles, identify_language
+from statframe.llm.language_id import fit_profiles, identify_language, ngram_blocks
 from tests.llm.helpers import ODD_TEXTS, sentence
 
 POOLS = {"xx": "the ing and of th er on", "yy": "der ung sch ein keit ä ü", "zz": "ción los que ñ ar ó de"}
@@ -45,3 +46,19 @@ def test_folds_follow_the_checksum_of_the_id(spark):
 
     found = spark.range(50).select("id", id_remainder(F.col("id"), 5).alias("r")).collect()
     assert all(r.r == zlib.crc32(str(r.id).encode()) % 5 for r in found)
+
+
+def test_blocks_of_many_letters_are_halved_and_count_every_trigram():
+    rng = random.Random(3)
+    texts = ["".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(50)) for _ in range(40)] + [None, "", "abc"]
+    found, place = [], 0
+    for start, size, grams, counts in ngram_blocks(texts, most=5000):
+        assert start == place and counts.shape == (size, len(grams)) and (counts.size <= 5000 or size == 1)
+        place += size
+        found += [{"".join(map(chr, g)): n for g, n in zip(grams, row, strict=True) if n} for row in counts]
+    assert place == len(texts)
+    for text, counted in zip(texts, found, strict=True):
+        # a character without a letter is 0; trigrams have a letter in the middle or on both sides
+        padded = f"\0{text or ''}\0\0"
+        grams = [padded[i : i + 3] for i in range(len(padded) - 2)]
+        assert counted == Counter(g for g in grams if g[1] != "\0" or (g[0] != "\0" and g[2] != "\0"))
